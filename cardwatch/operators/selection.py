@@ -135,7 +135,8 @@ def first_rows_condition(
     max_ranked_rows: int = MAX_RANKED_ROWS,
 ) -> Column:
     """A condition true on exactly the first ``n`` rows of (value, tie)
-    ascending order among rows with a non-null value (all of them if fewer)."""
+    ascending order among rows with a non-null value (all of them if fewer),
+    and false (never NULL) on every other row."""
     v = _as_col(value).cast("double")
     if n <= 0:
         return F.lit(False)
@@ -143,7 +144,8 @@ def first_rows_condition(
     if n >= count:
         return v.isNotNull()
     cv, ct = cut[n]
-    return (v < F.lit(cv)) | ((v == F.lit(cv)) & (F.col(tie) <= F.lit(ct)))
+    cond = (v < F.lit(cv)) | ((v == F.lit(cv)) & (F.col(tie) <= F.lit(ct)))
+    return F.coalesce(cond, F.lit(False))
 
 
 def exact_percentiles(

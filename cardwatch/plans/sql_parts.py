@@ -84,3 +84,102 @@ g AS (
   WINDOW w AS (PARTITION BY customer_id ORDER BY transaction_date, transaction_id)
 )"""
 )
+
+
+def _codes(c: str, alias: str) -> str:
+    return (
+        f"{alias} AS (SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS INTEGER) AS code "
+        f"FROM (SELECT DISTINCT {c} AS v FROM tx WHERE {c} IS NOT NULL))"
+    )
+
+
+FEATURE_NAMES = [
+    "amount",
+    "hour",
+    "day_of_week",
+    "is_weekend",
+    "is_night",
+    "is_business_hours",
+    "merchant_category_encoded",
+    "location_encoded",
+    "device_type_encoded",
+    "avg_amount",
+    "std_amount",
+    "transaction_count",
+    "amount_zscore",
+    "is_high_amount",
+    "risk_score",
+]
+
+# f: prepared transactions with the seven derived model columns;
+# fm: the fifteen features as doubles (NULL as 0) and the label.
+FEATURES_CTE = (
+    SCORED_CTE
+    + ",\n"
+    + ",\n".join(
+        [
+            _codes("merchant_category", "mc"),
+            _codes("location", "lc"),
+            _codes("device_type", "dc"),
+        ]
+    )
+    + """,
+hq AS (SELECT quantile_cont(amount, 0.95) AS q FROM tx),
+f AS (
+  SELECT tx.*, mc.code AS merchant_category_encoded, lc.code AS location_encoded, dc.code AS device_type_encoded,
+    CAST(CASE WHEN hour >= 22 OR hour <= 5 THEN 1 ELSE 0 END AS INTEGER) AS is_night,
+    CAST(CASE WHEN hour BETWEEN 9 AND 17 THEN 1 ELSE 0 END AS INTEGER) AS is_business_hours,
+    (amount - avg_amount) / (std_amount + 0.00001) AS amount_zscore,
+    CAST(CASE WHEN amount > hq.q THEN 1 ELSE 0 END AS INTEGER) AS is_high_amount
+  FROM tx LEFT JOIN mc ON tx.merchant_category = mc.v LEFT JOIN lc ON tx.location = lc.v
+    LEFT JOIN dc ON tx.device_type = dc.v, hq
+),
+fm AS (
+  SELECT transaction_id, """
+    + ", ".join(f"CAST(coalesce({c}, 0) AS DOUBLE) AS {c}" for c in FEATURE_NAMES)
+    + """, is_fraud FROM f
+)"""
+)
+
+# sp: the exact stratified 70/30 split of T.
+SPLIT_CTE = (
+    FEATURES_CTE
+    + f""",
+cls AS (SELECT is_fraud, count(*) AS n FROM t GROUP BY is_fraud),
+want AS (SELECT (3 * sum(n) + 9) // 10 AS want FROM cls),
+base AS (
+  SELECT is_fraud, (3 * n) // 10 AS base,
+    row_number() OVER (ORDER BY (3 * n) % 10 DESC, is_fraud DESC) AS pr FROM cls
+),
+quota AS (
+  SELECT base.is_fraud, base.base + CASE WHEN pr <= want.want - (SELECT sum(base) FROM base) THEN 1 ELSE 0 END AS k
+  FROM base, want
+),
+sp AS (
+  SELECT t.transaction_id, t.is_fraud,
+    CASE WHEN row_number() OVER (PARTITION BY t.is_fraud ORDER BY {u_bits('split', 't.transaction_id')}, t.transaction_id)
+      <= quota.k THEN 'test' ELSE 'train' END AS split
+  FROM t JOIN quota ON t.is_fraud = quota.is_fraud
+),
+pr AS (
+  SELECT tx.transaction_id, tx.is_fraud, tx.risk_score / 100.0 AS fraud_probability,
+    CAST(CASE WHEN tx.risk_score >= 30 THEN 1 ELSE 0 END AS INTEGER) AS fraud_prediction
+  FROM tx JOIN sp ON tx.transaction_id = sp.transaction_id WHERE sp.split = 'test'
+),
+cm AS (
+  SELECT count(*) FILTER (WHERE is_fraud = 0 AND fraud_prediction = 0) AS tn,
+    count(*) FILTER (WHERE is_fraud = 0 AND fraud_prediction = 1) AS fp,
+    count(*) FILTER (WHERE is_fraud = 1 AND fraud_prediction = 0) AS fn,
+    count(*) FILTER (WHERE is_fraud = 1 AND fraud_prediction = 1) AS tp
+  FROM pr
+),
+auc AS (
+  SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN
+    sum(pos * (coalesce(below, 0) + neg / 2.0)) / (sum(pos) * sum(neg)) END AS roc_auc
+  FROM (
+    SELECT s, pos, neg, sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below
+    FROM (SELECT fraud_probability AS s, count(*) FILTER (WHERE is_fraud = 1) AS pos,
+            count(*) FILTER (WHERE is_fraud = 0) AS neg FROM pr GROUP BY fraud_probability)
+  )
+)"""
+)
