@@ -1,0 +1,63 @@
+"""Tables kept in hash buckets of a key, updated one bucket at a time.
+
+An upsert rewrites only the buckets its rows touch: the new content of those
+buckets is computed from their stored rows plus the incoming ones, cut from
+its lineage with a checkpoint (the job reads the buckets it then replaces),
+and written with dynamic partition overwrite, which replaces exactly the
+bucket folders present in the written rows. Replaying the same upsert writes
+the same content again, so a job that fails after writing and is retried
+leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(key: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
+
+
+def with_bucket(df: DataFrame, key: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    return df.withColumn(BUCKET, bucket_of(key, n_buckets))
+
+
+def _with_bucket_field(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+
+
+def read_buckets(
+    spark: SparkSession, path: str, schema: T.StructType, buckets: list[int] | None = None
+) -> DataFrame:
+    """Stored rows (with their bucket), only of ``buckets`` if given; the
+    bucket filter prunes folders at planning time. Empty if nothing is
+    stored yet."""
+    full = _with_bucket_field(schema)
+    try:
+        df = spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+    if buckets is not None:
+        df = df.filter(F.col(BUCKET).isin(buckets))
+    return df
+
+
+def touched_buckets(rows: DataFrame) -> list[int]:
+    """Distinct buckets of ``rows``: at most the bucket count."""
+    return sorted(int(r[BUCKET]) for r in rows.select(BUCKET).distinct().collect())
+
+
+def replace_all(df: DataFrame, path: str) -> None:
+    """Replace the whole table with ``df`` (which carries its bucket)."""
+    df.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def replace_buckets(df: DataFrame, path: str) -> None:
+    """Replace exactly the buckets present in ``df``; others stay as stored."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
