@@ -15,10 +15,15 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    The configured folder is stable across applications, which lets a
+    restarted stream find its checkpoint; the per-application folder that
+    ``SparkContext.setCheckpointDir`` creates is used only when no folder is
+    configured."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
