@@ -25,13 +25,14 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def _csv_options() -> dict[str, str]:
+    """Shared by writer and reader. NULL is written as ``\\N`` so that it
+    stays distinct from an empty string (a text of exactly ``\\N`` would read
+    back as NULL)."""
     return {
         "header": "true",
         "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
         "timestampFormat": CSV_TIMESTAMP_FORMAT,
-        "nullValue": "",
-        "emptyValue": '""',
-        "quoteAll": "false",
+        "nullValue": "\\N",
         "escape": '"',
         "encoding": "UTF-8",
         "multiLine": "true",
