@@ -16,10 +16,14 @@ from cardwatch.schemas import PAYMENT_COLUMNS
 
 
 def dedupe_payments(payments: DataFrame) -> DataFrame:
-    """One row per ``transaction_id``. Repeated deliveries are identical, so
-    any copy is the row; the shuffle is keyed on the id, which has no hot
-    values, and the partial aggregate drops copies before they move."""
-    return payments.dropDuplicates(["transaction_id"]).select(*PAYMENT_COLUMNS)
+    """One row per ``transaction_id``. Repeated deliveries are identical in
+    every column, so de-duplicating whole rows keeps exactly one row per id.
+    Whole-row ``distinct`` runs as a hash aggregate (copies are dropped in
+    the map-side partial aggregate, before the shuffle), whereas keeping the
+    first row per id would need a sort-based aggregate for the text
+    columns; and every job that de-duplicates shares one identical subplan,
+    so Spark reuses its exchange instead of shuffling the feed twice."""
+    return payments.select(*PAYMENT_COLUMNS).distinct()
 
 
 def usable(payments: DataFrame) -> DataFrame:
