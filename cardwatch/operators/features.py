@@ -109,13 +109,16 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "transac
     with the smallest hash draw of the key, in exact class quotas. Repeatable
     and independent of partitioning; each class cut is found by histogram
     refinement, never by sorting a class in one task."""
-    counts = {int(r[label]): int(r["n"]) for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Only the key and the label are needed to find the cuts; they are
+    # checkpointed once so the count and rank passes do not rebuild ``df``.
+    keys = df.select(key, label).checkpoint()
+    counts = {int(r[label]): int(r["n"]) for r in keys.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quota = test_quota(counts)
     bits = unit_hash_bits(salt, key)
     cond = F.lit(False)
     for c, k in quota.items():
-        members = df.filter(F.col(label) == c)
-        cond = cond | ((F.col(label) == c) & first_rows_condition(members, bits, key, k))
+        members = keys.filter(F.col(label) == c)
+        cond = cond | ((F.col(label) == c) & first_rows_condition(members, bits, key, k, count=counts[c]))
     return df.withColumn("split", F.when(cond, F.lit("test")).otherwise(F.lit("train")))
 
 

@@ -107,5 +107,7 @@ def label_by_quota(t: DataFrame) -> DataFrame:
 def exact_sample(t: DataFrame, per_hundred: int = SAMPLE_PER_HUNDRED, salt: str = "sample") -> DataFrame:
     """Exactly floor(per_hundred% of rows) rows with the smallest hash draw:
     the same rows however the table is split or ordered."""
-    n = (per_hundred * t.count()) // 100
-    return t.filter(first_by_hash(t, salt, n))
+    keys = t.select("transaction_id").checkpoint()
+    total = keys.count()
+    n = (per_hundred * total) // 100
+    return t.filter(first_rows_condition(keys, hash_order(salt), "transaction_id", n, count=total))

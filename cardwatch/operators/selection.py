@@ -113,12 +113,15 @@ def kth_rows(
     ks: Sequence[int],
     max_ranked_rows: int = MAX_RANKED_ROWS,
     buckets: int = HISTOGRAM_BUCKETS,
+    count: int | None = None,
 ) -> tuple[int, dict[int, tuple[float, int]]]:
     """The rows at 1-based ranks ``ks`` in (value, tie) ascending order among
-    rows with a non-null value, as {k: (value, tie)}, and the candidate count.
-    Ranks beyond the count are absent."""
+    rows with a non-null value, as {k: (value, tie)}, and the candidate count
+    (pass ``count`` when it is already known, to save a pass). Ranks beyond
+    the count are absent."""
     cand = _candidates(df, value, tie)
-    count = cand.count()
+    if count is None:
+        count = cand.count()
     wanted = sorted({int(k) for k in ks if 1 <= k <= count})
     if not wanted:
         return count, {}
@@ -133,14 +136,18 @@ def first_rows_condition(
     tie: str,
     n: int,
     max_ranked_rows: int = MAX_RANKED_ROWS,
+    count: int | None = None,
 ) -> Column:
     """A condition true on exactly the first ``n`` rows of (value, tie)
     ascending order among rows with a non-null value (all of them if fewer),
-    and false (never NULL) on every other row."""
+    and false (never NULL) on every other row. ``count``, when given, must be
+    the number of rows of ``df`` with a non-null value."""
     v = _as_col(value).cast("double")
     if n <= 0:
         return F.lit(False)
-    count, cut = kth_rows(df, value, tie, [n], max_ranked_rows)
+    if count is not None and n >= count:
+        return v.isNotNull()
+    count, cut = kth_rows(df, value, tie, [n], max_ranked_rows, count=count)
     if n >= count:
         return v.isNotNull()
     cv, ct = cut[n]

@@ -135,17 +135,24 @@ FROM tr JOIN c ON tr.is_fraud = c.is_fraud"""
 # ------------------------------------------------ stand-in predictions
 
 
-def _stand_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-side transactions with rule-score stand-in predictions."""
+def _stand_in(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    """Test-side transactions with rule-score stand-in predictions. The
+    narrow form (id, label and prediction columns) is checkpointed, since
+    every metric reads it again."""
     tx = inputs.transactions(spark, data_dir)
     sp = X.stratified_split(inputs.cleaned(spark, data_dir)).filter(F.col("split") == "test").select("transaction_id")
-    return E.stand_in_predictions(tx.join(sp, "transaction_id"))
+    pred = E.stand_in_predictions(tx.join(sp, "transaction_id"))
+    if wide:
+        return pred
+    return pred.select(
+        "transaction_id", "is_fraud", "risk_score", "fraud_probability", "fraud_prediction", "prediction_correct"
+    ).checkpoint()
 
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted class, probability and correctness of every test-side row;
     writes the ml_predictions table and the wide CSV export."""
-    pred = _stand_in(spark, data_dir)
+    pred = _stand_in(spark, data_dir, wide=True)
     path = output_path(spark, data_dir, "ml_predictions")
     sinks.write_table(E.prediction_rows(pred), path)
     wide = X.model_features(pred)
@@ -231,6 +238,17 @@ SELECT 'False Negatives', CAST(fn AS DOUBLE) FROM cm"""
 # ------------------------------------------------------------------ forest
 
 _MODELS: dict[tuple[str, str], PipelineModel] = {}
+_ROWS: dict[tuple[str, str], DataFrame] = {}
+
+
+def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows with their split, built once per session and data folder
+    and checkpointed, so that fitting, scoring and exports read them instead
+    of rebuilding features, percentile and split each time."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _ROWS:
+        _ROWS[key] = _split_features(spark, data_dir).checkpoint()
+    return _ROWS[key]
 
 
 def _training_rows(rows: DataFrame) -> DataFrame:
@@ -243,8 +261,7 @@ def fitted_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
     session and saved under the checkpoint folder."""
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _MODELS:
-        rows = _split_features(spark, data_dir)
-        model = M.fit_forest(_training_rows(rows))
+        model = M.fit_forest(_training_rows(model_rows(spark, data_dir)))
         model.write().overwrite().save(output_path(spark, data_dir, "models", "forest"))
         _MODELS[key] = model
     return _MODELS[key]
@@ -256,7 +273,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _split_features(spark, data_dir).filter(F.col("split") == "test")
+    rows = model_rows(spark, data_dir).filter(F.col("split") == "test")
     return M.score(fitted_forest(spark, data_dir), rows)
 
 
