@@ -349,11 +349,18 @@ def alert_outcome_by_category(tx: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def reviewer_confirmation_rate(alerts: DataFrame, distinct_payments: DataFrame) -> DataFrame:
+def reviewer_confirmation_rate(alerts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Closed alerts per reviewer and how often the decision agrees with the
+    payment's label. Repeated deliveries of a payment are identical, so the
+    (id, label) pairs are de-duplicated on those two columns alone."""
     closed = alerts.filter(
         F.col("reviewed_by").isNotNull() & F.col("status").isin("Confirmed", "False Positive")
     ).select("transaction_id", "status", "reviewed_by")
-    labels = distinct_payments.select("transaction_id", F.col("is_fraud").alias("label"), F.lit(True).alias("found"))
+    labels = (
+        payments.select("transaction_id", F.col("is_fraud").alias("label"))
+        .distinct()
+        .withColumn("found", F.lit(True))
+    )
     joined = closed.join(labels, "transaction_id", "left")
     confirmed = F.col("status") == "Confirmed"
     agreed = F.col("found") & (confirmed == (F.col("label") == 1))
@@ -374,9 +381,13 @@ def reviewer_confirmation_rate(alerts: DataFrame, distinct_payments: DataFrame)
     )
 
 
-def alert_latency_summary(alerts: DataFrame, distinct_payments: DataFrame, late_minutes: float = 1440.0) -> DataFrame:
-    times = distinct_payments.filter(F.col("transaction_date").isNotNull()).select(
-        "transaction_id", "transaction_date"
+def alert_latency_summary(alerts: DataFrame, payments: DataFrame, late_minutes: float = 1440.0) -> DataFrame:
+    """Minutes from payment to alert per status; payment times are
+    de-duplicated on (id, time) alone."""
+    times = (
+        payments.filter(F.col("transaction_date").isNotNull())
+        .select("transaction_id", "transaction_date")
+        .distinct()
     )
     joined = alerts.join(times, "transaction_id", "inner").withColumn(
         "latency", minutes_between("transaction_date", "alert_date")
@@ -403,3 +414,22 @@ def payments_without_cardholder(tx: DataFrame, cardholders: DataFrame) -> DataFr
         F.sum("amount").alias("total_amount"),
     )
     return per_customer.join(cardholders.select("customer_id"), "customer_id", "left_anti")
+
+
+def customer_velocity_profile(tx: DataFrame) -> DataFrame:
+    """Per card holder: payments, active days, and the most payments in any
+    one clock hour and any one calendar day. Two plain aggregations: first
+    per (customer, hour), which spreads a hot customer over its hours, then
+    per customer over those small rows."""
+    per_hour = tx.groupBy("customer_id", F.date_trunc("hour", "transaction_date").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_day = per_hour.groupBy("customer_id", F.to_date("hour_start").alias("day")).agg(
+        F.sum("n").alias("n_day"), F.max("n").alias("n_hour")
+    )
+    return per_day.groupBy("customer_id").agg(
+        F.sum("n_day").cast("long").alias("transactions"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.max("n_hour").cast("long").alias("max_payments_per_hour"),
+        F.max("n_day").cast("long").alias("max_payments_per_day"),
+    )

@@ -203,6 +203,31 @@ SELECT 'weighted avg', {_d('p0 * s0 + p1 * s1', 'n')}, {_d('r0 * s0 + r1 * s1',
   {_d('f0 * s0 + f1 * s1', 'n')}, n FROM m2"""
 
 
+def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the rule score at every threshold 0-100 on the
+    test side, to choose the cut-off of the stand-in predictions."""
+    return E.rule_threshold_sweep(_stand_in(spark, data_dir), spark)
+
+
+RULE_THRESHOLD_SWEEP_SQL = f"""WITH {SPLIT_CTE},
+pt AS (SELECT tx.risk_score, tx.is_fraud FROM tx JOIN sp ON tx.transaction_id = sp.transaction_id
+       WHERE sp.split = 'test'),
+g AS (SELECT CAST(range AS INTEGER) AS threshold FROM range(0, 101)),
+s AS (
+  SELECT g.threshold, count(pt.risk_score) AS predicted_fraud,
+    count(*) FILTER (WHERE pt.is_fraud = 1) AS true_positives
+  FROM g LEFT JOIN pt ON pt.risk_score >= g.threshold GROUP BY g.threshold
+),
+a AS (SELECT count(*) FILTER (WHERE is_fraud = 1) AS all_pos FROM pt)
+SELECT threshold, predicted_fraud, true_positives,
+  CAST(true_positives AS DOUBLE) / NULLIF(predicted_fraud, 0) AS precision,
+  CAST(true_positives AS DOUBLE) / NULLIF(all_pos, 0) AS recall,
+  CASE WHEN CAST(true_positives AS DOUBLE) / NULLIF(predicted_fraud, 0) + CAST(true_positives AS DOUBLE) / NULLIF(all_pos, 0) > 0
+    THEN 2 * (CAST(true_positives AS DOUBLE) / NULLIF(predicted_fraud, 0)) * (CAST(true_positives AS DOUBLE) / NULLIF(all_pos, 0))
+      / (CAST(true_positives AS DOUBLE) / NULLIF(predicted_fraud, 0) + CAST(true_positives AS DOUBLE) / NULLIF(all_pos, 0)) END AS f1
+FROM s, a ORDER BY threshold"""
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC-AUC of the test-side fraud probabilities."""
     return E.roc_auc(_stand_in(spark, data_dir))

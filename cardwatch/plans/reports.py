@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import reports as R
-from cardwatch.operators.cleaning import dedupe_payments
 from cardwatch.operators.selection import exact_percentiles
 from cardwatch.operators.sequence import with_previous
 from cardwatch.plans import inputs
@@ -292,9 +291,7 @@ GROUP BY t.merchant_category, cur.status"""
 
 def reviewer_confirmation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewer: closed and confirmed alerts and agreement with labels."""
-    return R.reviewer_confirmation_rate(
-        inputs.fraud_alerts(spark, data_dir), dedupe_payments(inputs.payments(spark, data_dir))
-    )
+    return R.reviewer_confirmation_rate(inputs.fraud_alerts(spark, data_dir), inputs.payments(spark, data_dir))
 
 
 REVIEWER_CONFIRMATION_RATE_SQL = f"""WITH p AS (SELECT DISTINCT transaction_id, is_fraud FROM payments),
@@ -316,9 +313,7 @@ FROM agg"""
 
 def alert_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after the payment alerts are raised, per status."""
-    return R.alert_latency_summary(
-        inputs.fraud_alerts(spark, data_dir), dedupe_payments(inputs.payments(spark, data_dir))
-    )
+    return R.alert_latency_summary(inputs.fraud_alerts(spark, data_dir), inputs.payments(spark, data_dir))
 
 
 ALERT_LATENCY_SUMMARY_SQL = """WITH p AS (
@@ -353,3 +348,16 @@ SELECT customer_id, count(*) AS transactions, CAST(sum(is_fraud) AS BIGINT) AS f
   sum(amount) AS total_amount
 FROM t WHERE customer_id NOT IN (SELECT customer_id FROM cardholders WHERE customer_id IS NOT NULL)
 GROUP BY customer_id"""
+
+
+def customer_velocity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card holder, the busiest clock hour and day by payment count."""
+    return R.customer_velocity_profile(inputs.cleaned(spark, data_dir))
+
+
+CUSTOMER_VELOCITY_PROFILE_SQL = f"""WITH {CLEAN_CTE},
+h AS (SELECT customer_id, date_trunc('hour', transaction_date) AS hs, count(*) AS n FROM t GROUP BY 1, 2),
+d AS (SELECT customer_id, CAST(hs AS DATE) AS day, sum(n) AS n_day, max(n) AS n_hour FROM h GROUP BY 1, 2)
+SELECT customer_id, CAST(sum(n_day) AS BIGINT) AS transactions, count(*) AS active_days,
+  CAST(max(n_hour) AS BIGINT) AS max_payments_per_hour, CAST(max(n_day) AS BIGINT) AS max_payments_per_day
+FROM d GROUP BY customer_id"""

@@ -48,6 +48,7 @@ CASES = [
     ("classification_report", Mo.classification_report, Mo.CLASSIFICATION_REPORT_SQL),
     ("roc_auc", Mo.roc_auc, Mo.ROC_AUC_SQL),
     ("model_metrics", Mo.model_metrics, Mo.MODEL_METRICS_SQL),
+    ("rule_threshold_sweep", Mo.rule_threshold_sweep, Mo.RULE_THRESHOLD_SWEEP_SQL),
 ]
 
 

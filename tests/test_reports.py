@@ -38,6 +38,7 @@ CASES = [
     ("alert_latency_summary", P.alert_latency_summary, P.ALERT_LATENCY_SUMMARY_SQL, False),
     ("alerts_without_payment", P.alerts_without_payment, P.ALERTS_WITHOUT_PAYMENT_SQL, False),
     ("payments_without_cardholder", P.payments_without_cardholder, P.PAYMENTS_WITHOUT_CARDHOLDER_SQL, False),
+    ("customer_velocity_profile", P.customer_velocity_profile, P.CUSTOMER_VELOCITY_PROFILE_SQL, False),
 ]
 
 
