@@ -194,8 +194,10 @@ def rank_rows(
 
     Small inputs are ranked in one window. Larger ones are cut into ranges
     by approximate quantiles; each range is ranked in its own task and
-    shifted by the row count of the ranges before it (a table of one row per
-    range, broadcast)."""
+    shifted by the row count of the ranges before it (one row per range,
+    broadcast). A range that holds a single value repeated on more rows than
+    one task should rank is ordered by ``tie`` alone, so it is ranked by a
+    recursive call on ``tie`` (unique, so the recursion ends)."""
     v = _as_col(value).cast("double")
     keyed = df.withColumn("_v", v)
     count = keyed.count()
@@ -206,16 +208,23 @@ def rank_rows(
     edges = sorted(set(keyed.approxQuantile("_v", probs, 1.0 / (4 * n_buckets))))
     splits = [-math.inf, *edges, math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(keyed)
-    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_b", "_offset")
-    # One row per range: at most n_buckets rows.
-    ranked = bucketed.join(F.broadcast(offsets), "_b").withColumn(
+    sizes = _bucket_counts(keyed, edges)
+    offsets, before = [], 0
+    for b, n, _, _ in sizes:
+        offsets.append((float(b), before))
+        before += n
+    heavy = [float(b) for b, n, vmin, vmax in sizes if n > max_ranked_rows and vmin == vmax]
+    spark = df.sparkSession
+    offset_table = spark.createDataFrame(offsets, "_b double, _offset long")
+    # At most n_buckets rows.
+    normal = bucketed.filter(~F.col("_b").isin(heavy)) if heavy else bucketed
+    ranked = normal.join(F.broadcast(offset_table), "_b").withColumn(
         name,
         (F.col("_offset") + F.row_number().over(Window.partitionBy("_b").orderBy("_v", tie))).cast("long"),
-    )
-    return ranked.drop("_v", "_b", "_offset")
+    ).drop("_v", "_b", "_offset")
+    offset_of = dict(offsets)
+    for b in heavy:
+        same = bucketed.filter(F.col("_b") == F.lit(b)).drop("_v", "_b")
+        sub = rank_rows(same, F.col(tie), tie, name, max_ranked_rows)
+        ranked = ranked.unionByName(sub.withColumn(name, (F.col(name) + F.lit(offset_of[b])).cast("long")))
+    return ranked

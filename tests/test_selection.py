@@ -66,3 +66,13 @@ def test_rank_rows_bucketed(table):
     got = sorted((r["r"], r["id"]) for r in ranked.collect())
     order = brute(table, desc=True)
     assert got == [(i + 1, idv) for i, (_, idv) in enumerate(order)]
+
+
+def test_rank_rows_splits_a_repeated_value(table):
+    # 1,666 rows share the value 42.0; with at most 300 rows per ranking task
+    # that range is ranked by id in several tasks.
+    top = table.filter(F.col("v").isNotNull())
+    ranked = S.rank_rows(top, F.col("v"), "id", "r", max_ranked_rows=300)
+    got = sorted((r["r"], r["id"]) for r in ranked.collect())
+    order = brute(table)
+    assert got == [(i + 1, idv) for i, (_, idv) in enumerate(order)]
