@@ -104,13 +104,12 @@ def test_quota(class_counts: dict[int, int]) -> dict[int, int]:
     return base
 
 
-def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "transaction_id", salt: str = "split") -> DataFrame:
-    """Add ``split`` ('test' or 'train'): per class, the test rows are those
-    with the smallest hash draw of the key, in exact class quotas. Repeatable
-    and independent of partitioning; each class cut is found by histogram
-    refinement, never by sorting a class in one task."""
-    # Only the key and the label are needed to find the cuts; they are
-    # checkpointed once so the count and rank passes do not rebuild ``df``.
+def test_side_condition(df: DataFrame, label: str = "is_fraud", key: str = "transaction_id", salt: str = "split") -> Column:
+    """Condition true on the test side: per class, the rows with the smallest
+    hash draw of the key, in exact class quotas. The cuts are found on the
+    (key, label) columns alone, checkpointed once so the count and rank
+    passes do not rebuild ``df``; the condition holds only literals, so it
+    applies to any table carrying the key and label, without a join."""
     keys = df.select(key, label).checkpoint()
     counts = {int(r[label]): int(r["n"]) for r in keys.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quota = test_quota(counts)
@@ -119,7 +118,17 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "transac
     for c, k in quota.items():
         members = keys.filter(F.col(label) == c)
         cond = cond | ((F.col(label) == c) & first_rows_condition(members, bits, key, k, count=counts[c]))
-    return df.withColumn("split", F.when(cond, F.lit("test")).otherwise(F.lit("train")))
+    return cond
+
+
+def split_column(cond: Column) -> Column:
+    return F.when(cond, F.lit("test")).otherwise(F.lit("train"))
+
+
+def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "transaction_id", salt: str = "split") -> DataFrame:
+    """Add ``split`` ('test' or 'train'): an exact, repeatable 70/30 split
+    that keeps each class's share, independent of partitioning."""
+    return df.withColumn("split", split_column(test_side_condition(df, label, key, salt)))
 
 
 def split_summary(split: DataFrame) -> DataFrame:

@@ -25,8 +25,16 @@ from cardwatch.sources.workspace import output_path
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared transactions with all seven derived model columns."""
-    return X.model_features(inputs.transactions(spark, data_dir))
+    """Prepared transactions with all seven derived model columns. Category
+    codes and the amount cut-off are fitted on the cleaned table, which
+    carries every column they read, without the baseline join."""
+    t = inputs.cleaned(spark, data_dir)
+    return X.model_features(
+        inputs.transactions(spark, data_dir),
+        codes=X.category_codes(t),
+        cutoff=X.high_amount_cutoff(t),
+        cutoff_known=True,
+    )
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +96,14 @@ SELECT split, count(*) AS rows, CAST(sum(is_fraud) AS BIGINT) AS fraud_count,
   {r2(pct('sum(is_fraud)', 'count(*)'))} AS fraud_rate_pct FROM sp GROUP BY split"""
 
 
+def _test_side(spark: SparkSession, data_dir: str):
+    return X.test_side_condition(inputs.cleaned(spark, data_dir))
+
+
 def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows with their split; the split is computed on the narrow
-    cleaned table and joined on the unique transaction id."""
-    fm = feature_matrix(spark, data_dir)
-    sp = X.stratified_split(inputs.cleaned(spark, data_dir)).select("transaction_id", "split")
-    return fm.join(sp, "transaction_id")
+    """Feature rows with their split; the split cuts are found on the narrow
+    cleaned table and applied as a condition, with no join."""
+    return feature_matrix(spark, data_dir).withColumn("split", X.split_column(_test_side(spark, data_dir)))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +150,7 @@ def _stand_in(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFra
     narrow form (id, label and prediction columns) is checkpointed, since
     every metric reads it again."""
     tx = inputs.transactions(spark, data_dir)
-    sp = X.stratified_split(inputs.cleaned(spark, data_dir)).filter(F.col("split") == "test").select("transaction_id")
-    pred = E.stand_in_predictions(tx.join(sp, "transaction_id"))
+    pred = E.stand_in_predictions(tx.filter(_test_side(spark, data_dir)))
     if wide:
         return pred
     return pred.select(
@@ -338,9 +347,11 @@ def train_and_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_free_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate with every fitted statistic (baselines, codes,
-    percentile cut-off, scaling) taken from training rows only."""
+    percentile cut-off, scaling) taken from training rows only; test rows of
+    customers or categories unseen in training get NULL, filled with 0."""
     t = calendar_features(clean_payments(inputs.payments(spark, data_dir)))
-    sp = X.stratified_split(t)
+    split = X.split_column(X.test_side_condition(t))
+    sp = t.withColumn("split", split)
     train = sp.filter(F.col("split") == "train")
     stats = train.groupBy("customer_id").agg(
         F.avg("amount").alias("avg_amount"),
@@ -348,10 +359,10 @@ def leakage_free_forest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("amount").alias("transaction_count"),
     )
     with_base = sp.join(stats, "customer_id", "left").withColumn("risk_score", risk_score_column())
-    codes = X.category_codes(train)
-    cutoff = X.high_amount_cutoff(train)
-    feats = X.model_features(with_base, codes=codes, cutoff=cutoff, cutoff_known=True)
-    fm = X.feature_matrix(feats).join(sp.select("transaction_id", "split"), "transaction_id")
+    feats = X.model_features(
+        with_base, codes=X.category_codes(train), cutoff=X.high_amount_cutoff(train), cutoff_known=True
+    )
+    fm = X.feature_matrix(feats).withColumn("split", split).checkpoint()
     scaling = X.scaling_stats(fm.filter(F.col("split") == "train"))
     scaled = X.standardize(fm, scaling)
     model = M.fit_forest(_training_rows(scaled))
