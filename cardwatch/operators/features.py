@@ -165,11 +165,11 @@ def standardized_long(df: DataFrame, stats: dict[str, tuple[float, float]]) -> D
     ).select("transaction_id", "split", "feature", F.col("scaled_value").cast("double"))
 
 
-def class_weights(train: DataFrame, label: str = "is_fraud") -> dict[int, float]:
-    """``M / (classes * n_c)``: every class carries the same total weight."""
+def class_weights(train: DataFrame, label: str = "is_fraud", n_classes: int = 2) -> dict[int, float]:
+    """``M / (n_classes * n_c)``: every class carries the same total weight."""
     counts = {int(r[label]): int(r["n"]) for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(counts.values())
-    return {c: total / (len(counts) * n) for c, n in counts.items()}
+    return {c: total / (n_classes * n) for c, n in counts.items()}
 
 
 def with_weights(train: DataFrame, weights: dict[int, float], label: str = "is_fraud") -> DataFrame:

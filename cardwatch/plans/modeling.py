@@ -312,13 +312,15 @@ def _scored_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forest predictions for every test-side payment; writes ml_predictions."""
-    scored = _scored_test(spark, data_dir).select(
-        "transaction_id", "is_fraud", "fraud_prediction", "fraud_probability", "prediction_correct"
+    """Forest predictions for every test-side payment; writes the
+    ml_predictions table (id, prediction, probability, correctness)."""
+    scored = (
+        _scored_test(spark, data_dir)
+        .select("transaction_id", "is_fraud", "fraud_prediction", "fraud_probability", "prediction_correct")
+        .checkpoint()
     )
-    path = output_path(spark, data_dir, "ml_predictions_forest")
-    sinks.write_table(scored, path)
-    return sinks.read_table(spark, path)
+    sinks.write_table(E.prediction_rows(scored), output_path(spark, data_dir, "ml_predictions"))
+    return scored
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,10 +336,10 @@ def train_and_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_transactions(spark, data_dir)
     tx = inputs.cleaned(spark, data_dir)
     metrics = E.model_metrics(tx, scored)
-    path = output_path(spark, data_dir, "model_metrics_forest")
+    path = output_path(spark, data_dir, "model_metrics")
     sinks.write_table(metrics, path)
     stored = sinks.read_table(spark, path)
-    sinks.export_csv(stored, output_path(spark, data_dir, "exports", "model_metrics_forest_csv"))
+    sinks.export_csv(stored, output_path(spark, data_dir, "exports", "model_metrics_csv"))
     sinks.export_csv(
         _scored_test(spark, data_dir), output_path(spark, data_dir, "exports", "test_predictions_forest_csv")
     )

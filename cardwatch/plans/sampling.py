@@ -104,11 +104,14 @@ SELECT transaction_id FROM fill"""
 
 def label_by_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 4% of payments labelled fraud by the quota picks; writes the
-    labelled transactions table."""
-    out = _labelled(spark, data_dir).select("transaction_id", "label", "pick")
+    labelled transactions table (the cleaned payments with label and pick)."""
+    labelled = _labelled(spark, data_dir).drop(
+        "high", "rapid", "intl", "fill", "previous_transaction_id", "previous_transaction_date",
+        "gap_micros", "minutes_since_last",
+    )
     path = output_path(spark, data_dir, "labelled_transactions")
-    sinks.write_table(out, path)
-    return sinks.read_table(spark, path)
+    sinks.write_table(labelled, path)
+    return sinks.read_table(spark, path).select("transaction_id", "label", "pick")
 
 
 LABEL_BY_QUOTA_SQL = f"""WITH {GAP_CTE}, {_QUOTAS}, {_HIGH}, {_RAPID}, {_INTL}, {_FILL}
