@@ -30,6 +30,14 @@ from pyspark.sql import functions as F
 MAX_RANKED_ROWS = 1_000_000
 HISTOGRAM_BUCKETS = 1024
 _MAX_DEPTH = 12
+# Largest per-range table that is broadcast; larger ones join normally.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def small_side(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for broadcast when its known row count is within
+    ``MAX_BROADCAST_ROWS``; otherwise left to the planner."""
+    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
 
 
 def _as_col(c: str | Column) -> Column:
@@ -216,9 +224,8 @@ def rank_rows(
     heavy = [float(b) for b, n, vmin, vmax in sizes if n > max_ranked_rows and vmin == vmax]
     spark = df.sparkSession
     offset_table = spark.createDataFrame(offsets, "_b double, _offset long")
-    # At most n_buckets rows.
     normal = bucketed.filter(~F.col("_b").isin(heavy)) if heavy else bucketed
-    ranked = normal.join(F.broadcast(offset_table), "_b").withColumn(
+    ranked = normal.join(small_side(offset_table, len(offsets)), "_b").withColumn(
         name,
         (F.col("_offset") + F.row_number().over(Window.partitionBy("_b").orderBy("_v", tie))).cast("long"),
     ).drop("_v", "_b", "_offset")
