@@ -24,17 +24,17 @@ from cardwatch.sources.workspace import output_path
 # --------------------------------------------------------------- features
 
 
-def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared transactions with all seven derived model columns. Category
-    codes and the amount cut-off are fitted on the cleaned table, which
-    carries every column they read, without the baseline join."""
-    t = inputs.cleaned(spark, data_dir)
-    return X.model_features(
-        inputs.transactions(spark, data_dir),
-        codes=X.category_codes(t),
-        cutoff=X.high_amount_cutoff(t),
-        cutoff_known=True,
-    )
+def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared transactions, checkpointed: the model jobs read them in
+    several passes (codes, percentile, split counts and cuts, features), and
+    each pass would otherwise rebuild the de-duplication and baselines."""
+    return inputs.transactions(spark, data_dir).checkpoint()
+
+
+def model_features(spark: SparkSession, data_dir: str, tx: DataFrame | None = None) -> DataFrame:
+    """Prepared transactions with all seven derived model columns."""
+    tx = _prepared(spark, data_dir) if tx is None else tx
+    return X.model_features(tx, codes=X.category_codes(tx), cutoff=X.high_amount_cutoff(tx), cutoff_known=True)
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +96,16 @@ SELECT split, count(*) AS rows, CAST(sum(is_fraud) AS BIGINT) AS fraud_count,
   {r2(pct('sum(is_fraud)', 'count(*)'))} AS fraud_rate_pct FROM sp GROUP BY split"""
 
 
-def _test_side(spark: SparkSession, data_dir: str):
-    return X.test_side_condition(inputs.cleaned(spark, data_dir))
+def _test_side(spark: SparkSession, data_dir: str, tx: DataFrame | None = None):
+    return X.test_side_condition(inputs.cleaned(spark, data_dir) if tx is None else tx)
 
 
 def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows with their split; the split cuts are found on the narrow
-    cleaned table and applied as a condition, with no join."""
-    return feature_matrix(spark, data_dir).withColumn("split", X.split_column(_test_side(spark, data_dir)))
+    """Feature rows with their split; the split cuts are found on the
+    (id, label) columns and applied as a condition, with no join."""
+    tx = _prepared(spark, data_dir)
+    fm = X.feature_matrix(model_features(spark, data_dir, tx))
+    return fm.withColumn("split", X.split_column(_test_side(spark, data_dir, tx)))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +151,8 @@ def _stand_in(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFra
     """Test-side transactions with rule-score stand-in predictions. The
     narrow form (id, label and prediction columns) is checkpointed, since
     every metric reads it again."""
-    tx = inputs.transactions(spark, data_dir)
-    pred = E.stand_in_predictions(tx.filter(_test_side(spark, data_dir)))
+    tx = _prepared(spark, data_dir)
+    pred = E.stand_in_predictions(tx.filter(_test_side(spark, data_dir, tx)))
     if wide:
         return pred
     return pred.select(
