@@ -9,13 +9,16 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.plans import approximate, inputs, preparation, reports, runner
 from cardwatch.plans.reports import RAPID_TRANSACTION_DETECTION_SQL
-from cardwatch.plans.streams import STREAM_DAILY_FRAUD_TREND_SQL
+from cardwatch.plans.streams import (
+    STREAM_CUSTOMER_BASELINE_SQL,
+    STREAM_DAILY_FRAUD_TREND_SQL,
+    STREAM_FRAUD_OVERVIEW_SQL,
+)
 from cardwatch.sources import sinks
 from cardwatch.streaming import payments as S
 from tests.conftest import assert_matches_sql, duck_rows
@@ -139,12 +142,17 @@ def test_stream_restart_gives_same_result(spark, sf0001):
     out, quarantine, cp = (os.path.join(work, p) for p in ("clean", "quarantine", "cp"))
     daily, daily_cp = os.path.join(work, "daily"), os.path.join(work, "daily_cp")
     rapid_seen, rapid, rapid_cp = (os.path.join(work, p) for p in ("seen", "rapid", "rapid_cp"))
+    base, base_cp, overview, overview_cp = (
+        os.path.join(work, p) for p in ("base", "base_cp", "overview", "overview_cp")
+    )
 
     def run():
         stream = S.source_stream(spark, work, "payments", schemas.PAYMENTS, max_files_per_trigger=1)
         S.ingest_payments(stream, out, quarantine, cp)
         S.daily_fraud_trend(stream, daily, daily_cp)
         S.rapid_transactions(stream, rapid_seen, rapid, rapid_cp)
+        S.customer_baseline(stream, base, base_cp)
+        S.fraud_overview(stream, overview, overview_cp)
 
     run()
     first = spark.read.parquet(out).count()
@@ -160,4 +168,6 @@ def test_stream_restart_gives_same_result(spark, sf0001):
     )
     assert_matches_sql(spark.read.parquet(daily), sf0001, STREAM_DAILY_FRAUD_TREND_SQL)
     assert_matches_sql(S.read_rapid(spark, rapid), sf0001, RAPID_TRANSACTION_DETECTION_SQL)
+    assert_matches_sql(S.read_baselines(spark, base), sf0001, STREAM_CUSTOMER_BASELINE_SQL)
+    assert_matches_sql(spark.read.parquet(overview), sf0001, STREAM_FRAUD_OVERVIEW_SQL)
     assert len(glob.glob(os.path.join(out, "*.parquet"))) >= 1
