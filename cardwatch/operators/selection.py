@@ -76,36 +76,47 @@ def _rank_small(sub: DataFrame, ks: Sequence[int]) -> dict[int, tuple[float, int
     return {int(r["_rn"]): (float(r["_v"]), int(r["_t"])) for r in got}
 
 
-def _kth(cand: DataFrame, k: int, count: int, max_ranked_rows: int, buckets: int) -> tuple[float, int]:
-    lo: float | None = None
-    hi: float | None = None
-    need = k
-    n_in = count
-    for _ in range(_MAX_DEPTH):
-        sub = _range(cand, lo, hi)
-        if n_in <= max_ranked_rows:
-            return _rank_small(sub, [need])[need]
-        probs = [i / buckets for i in range(1, buckets)]
-        edges = sorted(set(sub.approxQuantile("_v", probs, 1.0 / (4 * buckets))))
-        hist = _bucket_counts(sub, edges)
-        splits = [-math.inf, *edges, math.inf]
-        before = 0
-        for b, n, vmin, vmax in hist:
-            if before + n >= need:
-                break
-            before += n
-        need -= before
-        if vmin == vmax:
-            # One value fills the bucket: order those rows by the unique tie column.
-            same = cand.filter(F.col("_v") == F.lit(vmin)).select(
-                F.col("_t").cast("double").alias("_v"), F.col("_t").alias("_t")
-            )
-            _, t = _kth(same, need, n, max_ranked_rows, buckets)
-            return vmin, t
-        lo = None if math.isinf(splits[b]) else splits[b]
-        hi = None if math.isinf(splits[b + 1]) else splits[b + 1]
-        n_in = n
-    return _rank_small(_range(cand, lo, hi), [need])[need]
+def _kth_many(
+    cand: DataFrame,
+    needs: Sequence[int],
+    n_in: int,
+    max_ranked_rows: int,
+    buckets: int,
+    lo: float | None = None,
+    hi: float | None = None,
+    depth: int = 0,
+) -> dict[int, tuple[float, int]]:
+    """Rows at 1-based ranks ``needs`` among candidates with lo <= value < hi
+    (``n_in`` of them). One histogram serves every rank; only buckets that
+    hold a wanted rank are refined further."""
+    sub = _range(cand, lo, hi)
+    if n_in <= max_ranked_rows or depth >= _MAX_DEPTH:
+        return _rank_small(sub, needs)
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = sorted(set(sub.approxQuantile("_v", probs, 1.0 / (4 * buckets))))
+    hist = _bucket_counts(sub, edges)
+    splits = [-math.inf, *edges, math.inf]
+    out: dict[int, tuple[float, int]] = {}
+    before = 0
+    pending = sorted(set(needs))
+    for b, n, vmin, vmax in hist:
+        inside = [k for k in pending if before < k <= before + n]
+        if inside:
+            local = [k - before for k in inside]
+            if vmin == vmax:
+                # One value fills the bucket: order those rows by the unique tie column.
+                same = cand.filter(F.col("_v") == F.lit(vmin)).select(
+                    F.col("_t").cast("double").alias("_v"), F.col("_t").alias("_t")
+                )
+                got = _kth_many(same, local, n, max_ranked_rows, buckets, depth=depth + 1)
+                got = {k: (vmin, t) for k, (_, t) in got.items()}
+            else:
+                b_lo = None if math.isinf(splits[b]) else splits[b]
+                b_hi = None if math.isinf(splits[b + 1]) else splits[b + 1]
+                got = _kth_many(cand, local, n, max_ranked_rows, buckets, b_lo, b_hi, depth + 1)
+            out.update({k + before: v for k, v in got.items()})
+        before += n
+    return out
 
 
 def _candidates(df: DataFrame, value: str | Column, tie: str) -> DataFrame:
@@ -133,9 +144,7 @@ def kth_rows(
     wanted = sorted({int(k) for k in ks if 1 <= k <= count})
     if not wanted:
         return count, {}
-    if count <= max_ranked_rows:
-        return count, _rank_small(cand, wanted)
-    return count, {k: _kth(cand, k, count, max_ranked_rows, buckets) for k in wanted}
+    return count, _kth_many(cand, wanted, count, max_ranked_rows, buckets)
 
 
 def first_rows_condition(
@@ -164,7 +173,11 @@ def first_rows_condition(
 
 
 def exact_percentiles(
-    df: DataFrame, value: str, probs: Sequence[float], tie: str = "transaction_id"
+    df: DataFrame,
+    value: str,
+    probs: Sequence[float],
+    tie: str = "transaction_id",
+    max_ranked_rows: int = MAX_RANKED_ROWS,
 ) -> list[float | None]:
     """Exact percentiles with linear interpolation between neighbouring
     ranks: for sorted x_0..x_{n-1} and h = p (n - 1), x_floor(h) +
@@ -180,10 +193,7 @@ def exact_percentiles(
         lo, hi = math.floor(h), math.ceil(h)
         ks.update([lo + 1, hi + 1])
         plan.append((h, lo, hi))
-    if count <= MAX_RANKED_ROWS:
-        got = _rank_small(cand, sorted(ks))
-    else:
-        got = {k: _kth(cand, k, count, MAX_RANKED_ROWS, HISTOGRAM_BUCKETS) for k in sorted(ks)}
+    got = _kth_many(cand, sorted(ks), count, max_ranked_rows, HISTOGRAM_BUCKETS)
     out = []
     for h, lo, hi in plan:
         a, b = got[lo + 1][0], got[hi + 1][0]

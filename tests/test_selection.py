@@ -32,6 +32,13 @@ def brute(table, desc=False):
     return sorted(rows, key=lambda x: ((-x[0] if desc else x[0]), x[1]))
 
 
+def test_kth_rows_many_ranks_share_passes(table):
+    order = brute(table)
+    ks = [1, 2, 1666, 1667, 2500, 4947, 4948]
+    count, got = S.kth_rows(table, "v", "id", ks, max_ranked_rows=50, buckets=16)
+    assert got == {k: order[k - 1] for k in ks}
+
+
 @pytest.mark.parametrize("k", [1, 17, 1666, 1667, 2500, 4948])
 def test_kth_rows_refined(table, k):
     order = brute(table)
@@ -56,6 +63,8 @@ def test_exact_percentiles(table, spark):
         lo, hi = math.floor(h), math.ceil(h)
         expect.append(vals[lo] + (h - lo) * (vals[hi] - vals[lo]))
     assert S.exact_percentiles(table, "v", [0.5, 0.95, 0.99], tie="id") == pytest.approx(expect)
+    refined = S.exact_percentiles(table, "v", [0.5, 0.95, 0.99], tie="id", max_ranked_rows=40)
+    assert refined == pytest.approx(expect)
     empty = table.filter("v < 0")
     assert S.exact_percentiles(empty, "v", [0.5], tie="id") == [None]
 
