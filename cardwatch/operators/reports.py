@@ -8,7 +8,7 @@ makes a third of all payments never sends those rows through a join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import flag, minutes_between, pct, round_half
@@ -433,3 +433,48 @@ def customer_velocity_profile(tx: DataFrame) -> DataFrame:
         F.max("n_hour").cast("long").alias("max_payments_per_hour"),
         F.max("n_day").cast("long").alias("max_payments_per_day"),
     )
+
+
+def merchant_category_drift(tx: DataFrame) -> DataFrame:
+    """Weekly fraud rate per merchant category and its change from the
+    category's previous week with payments. Weeks start on Monday. The lag
+    runs over the (category, week) aggregate: a handful of categories times
+    the weeks covered, so each window partition is small."""
+    weekly = tx.groupBy("merchant_category", F.date_trunc("week", "transaction_date").alias("week")).agg(
+        *_core()
+    )
+    rate = pct("fraud_count", "total_transactions")
+    prev = F.lag(rate).over(Window.partitionBy("merchant_category").orderBy("week"))
+    return weekly.select(
+        "merchant_category",
+        F.to_date("week").alias("week_start"),
+        "total_transactions",
+        "fraud_count",
+        rate.alias("fraud_rate_pct"),
+        (rate - prev).alias("rate_change_pct"),
+    )
+
+
+BACKLOG_BANDS = [(1, "under 1 day"), (7, "1 to 7 days"), (30, "7 to 30 days")]
+
+
+def alert_backlog_age(alerts: DataFrame, pending: str = "Pending") -> DataFrame:
+    """Open alerts (current state Pending) per age band, age measured from
+    the alert's date to the latest alert date in the table."""
+    current = latest_alert_per_transaction(alerts)
+    as_of = alerts.agg(F.max("alert_date").alias("as_of"))
+    open_ = current.filter(F.col("status") == pending).crossJoin(F.broadcast(as_of))  # one row
+    age_days = F.timestamp_diff("MICROSECOND", F.col("alert_date"), F.col("as_of")) / F.lit(86_400_000_000.0)
+    band = None
+    for limit, label in BACKLOG_BANDS:
+        band = F.when(age_days < limit, F.lit(label)) if band is None else band.when(age_days < limit, F.lit(label))
+    band = band.otherwise(F.lit("30 days or more"))
+    return (
+        open_.withColumn("age_band", band)
+        .groupBy("age_band")
+        .agg(
+            F.count(F.lit(1)).alias("open_alerts"),
+            F.sum("amount").alias("open_amount"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+    )

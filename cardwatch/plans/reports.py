@@ -361,3 +361,41 @@ d AS (SELECT customer_id, CAST(hs AS DATE) AS day, sum(n) AS n_day, max(n) AS n_
 SELECT customer_id, CAST(sum(n_day) AS BIGINT) AS transactions, count(*) AS active_days,
   CAST(max(n_hour) AS BIGINT) AS max_payments_per_hour, CAST(max(n_day) AS BIGINT) AS max_payments_per_day
 FROM d GROUP BY customer_id"""
+
+
+def merchant_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly fraud rate per merchant category with its week-on-week change."""
+    return R.merchant_category_drift(inputs.cleaned(spark, data_dir))
+
+
+MERCHANT_CATEGORY_DRIFT_SQL = f"""WITH {CLEAN_CTE},
+w AS (
+  SELECT merchant_category, date_trunc('week', transaction_date) AS week, count(*) AS total_transactions,
+    CAST(sum(is_fraud) AS BIGINT) AS fraud_count
+  FROM t GROUP BY 1, 2
+),
+r AS (SELECT *, {pct('fraud_count', 'total_transactions')} AS rate FROM w)
+SELECT merchant_category, CAST(week AS DATE) AS week_start, total_transactions, fraud_count,
+  rate AS fraud_rate_pct, rate - lag(rate) OVER (PARTITION BY merchant_category ORDER BY week) AS rate_change_pct
+FROM r"""
+
+
+def alert_backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open alerts per age band, to size the review queue."""
+    return R.alert_backlog_age(inputs.fraud_alerts(spark, data_dir))
+
+
+ALERT_BACKLOG_AGE_SQL = """WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY alert_date DESC, alert_id DESC) AS rn
+    FROM fraud_alerts) WHERE rn = 1
+),
+a AS (SELECT max(alert_date) AS as_of FROM fraud_alerts),
+o AS (
+  SELECT cur.*, date_diff('microsecond', alert_date, as_of) / 86400000000.0 AS age FROM cur, a
+  WHERE status = 'Pending'
+)
+SELECT CASE WHEN age < 1 THEN 'under 1 day' WHEN age < 7 THEN '1 to 7 days' WHEN age < 30 THEN '7 to 30 days'
+  ELSE '30 days or more' END AS age_band,
+  count(*) AS open_alerts, sum(amount) AS open_amount, count(DISTINCT customer_id) AS customers
+FROM o GROUP BY 1"""

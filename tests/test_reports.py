@@ -39,6 +39,8 @@ CASES = [
     ("alerts_without_payment", P.alerts_without_payment, P.ALERTS_WITHOUT_PAYMENT_SQL, False),
     ("payments_without_cardholder", P.payments_without_cardholder, P.PAYMENTS_WITHOUT_CARDHOLDER_SQL, False),
     ("customer_velocity_profile", P.customer_velocity_profile, P.CUSTOMER_VELOCITY_PROFILE_SQL, False),
+    ("merchant_category_drift", P.merchant_category_drift, P.MERCHANT_CATEGORY_DRIFT_SQL, False),
+    ("alert_backlog_age", P.alert_backlog_age, P.ALERT_BACKLOG_AGE_SQL, False),
 ]
 
 
