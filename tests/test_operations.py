@@ -20,6 +20,7 @@ from cardwatch.plans.streams import (
     STREAM_FRAUD_OVERVIEW_SQL,
 )
 from cardwatch.sources import sinks
+from cardwatch.sources.views import run_sql
 from cardwatch.streaming import payments as S
 from tests.conftest import assert_matches_sql, duck_rows
 
@@ -171,3 +172,15 @@ def test_stream_restart_gives_same_result(spark, sf0001):
     assert_matches_sql(S.read_baselines(spark, base), sf0001, STREAM_CUSTOMER_BASELINE_SQL)
     assert_matches_sql(spark.read.parquet(overview), sf0001, STREAM_FRAUD_OVERVIEW_SQL)
     assert len(glob.glob(os.path.join(out, "*.parquet"))) >= 1
+
+
+def test_run_sql_over_views(spark, sf0001):
+    by_sql = run_sql(
+        spark,
+        sf0001,
+        "SELECT merchant_category, count(*) AS n, sum(is_fraud) AS f FROM transactions GROUP BY merchant_category",
+    )
+    by_df = reports.fraud_by_merchant_category(spark, sf0001)
+    got = {r["merchant_category"]: (r["n"], r["f"]) for r in by_sql.collect()}
+    want = {r["merchant_category"]: (r["total_transactions"], r["fraud_count"]) for r in by_df.collect()}
+    assert got == want
