@@ -1,5 +1,10 @@
 """Run the twelve fraud reports, each on its own, keeping every result.
 
+The payment feed is prepared once (cleaned, de-duplicated, enriched and
+scored) and stored; every report then reads that stored table instead of
+de-duplicating the raw feed again, so the twelve reports cost one shuffle of
+the feed plus their own aggregations.
+
 Each report is written as a table under the checkpoint folder and read back;
 the write is the action that computes it, so errors raised while computing a
 result are caught along with errors raised while planning it. One failed
@@ -9,29 +14,46 @@ report never stops or changes the others.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cardwatch.plans import reports as P
+from cardwatch import schemas
+from cardwatch.operators import reports as R
+from cardwatch.operators.enrich import prepare
+from cardwatch.operators.sequence import with_previous
+from cardwatch.plans import inputs
 from cardwatch.sources import sinks
 from cardwatch.sources.workspace import output_path
 
-Report = Callable[[SparkSession, str], DataFrame]
+
+@dataclass(frozen=True)
+class ReportInputs:
+    """The prepared transactions and the two other tables."""
+
+    transactions: DataFrame
+    cardholders: DataFrame
+    fraud_alerts: DataFrame
+
+
+Report = Callable[[ReportInputs], DataFrame]
 
 REPORTS: dict[str, Report] = {
-    "fraud_overview": P.fraud_overview,
-    "fraud_by_merchant_category": P.fraud_by_merchant_category,
-    "fraud_by_location": P.fraud_by_location,
-    "time_based_fraud_analysis": P.time_based_fraud_analysis,
-    "high_risk_customers": P.high_risk_customers,
-    "daily_fraud_trend": P.daily_fraud_trend,
-    "high_value_suspicious_transactions": P.high_value_suspicious_transactions,
-    "rapid_transaction_detection": P.rapid_transaction_detection,
-    "fraud_alert_status_summary": P.fraud_alert_status_summary,
-    "weekend_vs_weekday_fraud": P.weekend_vs_weekday_fraud,
-    "device_type_fraud_analysis": P.device_type_fraud_analysis,
-    "customer_risk_profile": P.customer_risk_profile,
+    "fraud_overview": lambda i: R.fraud_overview(i.transactions),
+    "fraud_by_merchant_category": lambda i: R.fraud_by_merchant_category(i.transactions),
+    "fraud_by_location": lambda i: R.fraud_by_location(i.transactions),
+    "time_based_fraud_analysis": lambda i: R.time_based_fraud_analysis(i.transactions),
+    "high_risk_customers": lambda i: R.high_risk_customers(i.transactions, i.cardholders),
+    "daily_fraud_trend": lambda i: R.daily_fraud_trend(i.transactions),
+    "high_value_suspicious_transactions": lambda i: R.high_value_suspicious_transactions(
+        i.transactions, i.cardholders
+    ),
+    "rapid_transaction_detection": lambda i: R.rapid_transaction_detection(with_previous(i.transactions), 30.0),
+    "fraud_alert_status_summary": lambda i: R.fraud_alert_status_summary(i.fraud_alerts),
+    "weekend_vs_weekday_fraud": lambda i: R.weekend_vs_weekday_fraud(i.transactions),
+    "device_type_fraud_analysis": lambda i: R.device_type_fraud_analysis(i.transactions),
+    "customer_risk_profile": lambda i: R.customer_risk_profile(i.transactions, i.cardholders),
 }
 
 SUMMARY_SCHEMA = T.StructType(
@@ -44,6 +66,11 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
+def _message(exc: Exception) -> str:
+    text = f"{type(exc).__name__}: {exc}".strip()
+    return (text or type(exc).__name__)[:2000]
+
+
 def run_reports(
     spark: SparkSession, data_dir: str, reports: dict[str, Report] | None = None
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -52,16 +79,26 @@ def run_reports(
     reports = REPORTS if reports is None else reports
     results: dict[str, DataFrame] = {}
     rows = []
+    try:
+        table = output_path(spark, data_dir, "transactions")
+        sinks.write_table(prepare(inputs.payments(spark, data_dir)), table)
+        tables = ReportInputs(
+            sinks.read_table(spark, table, schemas.TRANSACTIONS),
+            inputs.cardholders(spark, data_dir),
+            inputs.fraud_alerts(spark, data_dir),
+        )
+    except Exception as exc:
+        failed = [(name, "failed", None, _message(exc)) for name in reports]
+        return spark.createDataFrame(failed, SUMMARY_SCHEMA), results
     for name, report in reports.items():
         try:
             path = output_path(spark, data_dir, "reports", name)
-            sinks.write_table(report(spark, data_dir), path)
+            sinks.write_table(report(tables), path)
             stored = sinks.read_table(spark, path)
             rows.append((name, "ok", stored.count(), None))
             results[name] = stored
         except Exception as exc:
-            message = f"{type(exc).__name__}: {exc}".strip() or type(exc).__name__
-            rows.append((name, "failed", None, message[:2000]))
+            rows.append((name, "failed", None, _message(exc)))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA), results
 
 

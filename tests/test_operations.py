@@ -26,8 +26,8 @@ from tests.conftest import assert_matches_sql, duck_rows
 
 
 def test_runner_isolates_failures(spark, sf0001):
-    def broken(spark, data_dir):
-        return inputs.cleaned(spark, data_dir).select(F.raise_error(F.lit("made-up failure for the test")))
+    def broken(tables):
+        return tables.transactions.select(F.raise_error(F.lit("made-up failure for the test")))
 
     jobs = dict(runner.REPORTS)
     jobs["fraud_overview"] = broken
@@ -42,9 +42,13 @@ def test_runner_isolates_failures(spark, sf0001):
 
 
 def test_runner_row_counts(spark, sf0001):
-    summary = {r["report_name"]: r for r in runner.run_fraud_reports(spark, sf0001).collect()}
-    assert all(r["status"] == "ok" for r in summary.values())
-    assert summary["time_based_fraud_analysis"]["row_count"] == reports.time_based_fraud_analysis(spark, sf0001).count()
+    summary, results = runner.run_reports(spark, sf0001)
+    rows = {r["report_name"]: r for r in summary.collect()}
+    assert all(r["status"] == "ok" for r in rows.values())
+    for name in runner.REPORTS:
+        direct = getattr(reports, name)(spark, sf0001)
+        assert rows[name]["row_count"] == direct.count()
+        assert_matches_sql(results[name], sf0001, getattr(reports, name.upper() + "_SQL"))
 
 
 def test_approx_quantile_rank_error(spark, sf001):
