@@ -36,6 +36,12 @@ def calendar_features(df: DataFrame, ts: str = "transaction_date") -> DataFrame:
     )
 
 
+# A customer with more rows than this (and than 1/MAX_HOT_KEYS of the table)
+# is "hot": its baseline is broadcast to its rows instead of shuffled with them.
+HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
+
+
 def customer_stats(df: DataFrame, key: str = "customer_id", value: str = "amount") -> DataFrame:
     """Per-customer mean, sample deviation (NULL below two values) and count
     of non-null amounts. A plain aggregation: Spark combines partial sums on
@@ -48,17 +54,36 @@ def customer_stats(df: DataFrame, key: str = "customer_id", value: str = "amount
     )
 
 
-def customer_baseline(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def customer_baseline(
+    df: DataFrame,
+    hot_key_rows: int = HOT_KEY_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
     """Attach each customer's baseline to every one of their rows, over their
     whole history (earlier and later rows alike).
 
-    Aggregate-then-join instead of a window: a window would put a hot
-    customer's rows in one task. The join back is planned by AQE, which
-    broadcasts the per-customer table when its measured size is small and
-    otherwise splits the hot customer's partition (skew join)."""
-    if stats is None:
-        stats = customer_stats(df)
-    return df.join(stats, on="customer_id", how="left").withColumn(
+    Aggregate-then-join instead of a window, which would put a hot
+    customer's rows in one task. Hot customers (more than ``hot_key_rows``
+    rows and more than 1/``max_hot_keys`` of the table, so fewer than
+    ``max_hot_keys`` of them) get their baseline by a broadcast join: their
+    rows never move. All other rows take an ordinary join, in which no key
+    holds more than ``hot_key_rows`` rows; AQE still broadcasts that side
+    when it is measured small."""
+    key = "customer_id"
+    counted = df.groupBy(key).agg(
+        F.avg("amount").alias("avg_amount"),
+        F.stddev_samp("amount").alias("std_amount"),
+        F.count("amount").alias("transaction_count"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    total = counted.agg(F.sum("_rows").alias("_total"))
+    threshold = F.greatest(F.col("_total") / F.lit(float(max_hot_keys)), F.lit(float(hot_key_rows)))
+    hot = counted.crossJoin(F.broadcast(total)).filter(F.col("_rows") > threshold).drop("_rows", "_total")  # one row
+    cold = counted.drop("_rows")
+    # Fewer than max_hot_keys rows: each has more than total/max_hot_keys rows.
+    hot_rows = df.join(F.broadcast(hot), key, "inner")
+    cold_rows = df.join(F.broadcast(hot.select(key)), key, "left_anti").join(cold, key, "left")
+    return hot_rows.unionByName(cold_rows).withColumn(
         "transaction_count", F.coalesce(F.col("transaction_count"), F.lit(0).cast("long"))
     )
 

@@ -187,3 +187,14 @@ def test_test_quota():
     assert features.test_quota({0: 9600, 1: 400}) == {0: 2880, 1: 120}
     assert sum(features.test_quota({0: 7, 1: 3}).values()) == 3
     assert features.test_quota({0: 5, 1: 5}) == {0: 1, 1: 2}
+
+
+def test_hot_customer_path_matches(payments):
+    # Every customer with more than one row goes through the broadcast path.
+    t = enrich.calendar_features(cleaning.clean_payments(payments))
+    plain = enrich.customer_baseline(t).select("transaction_id", "avg_amount", "std_amount", "transaction_count")
+    hot = enrich.customer_baseline(t, hot_key_rows=1, max_hot_keys=1_000_000).select(
+        "transaction_id", "avg_amount", "std_amount", "transaction_count"
+    )
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, hot.collect()))
+    assert plain.count() == t.count()
