@@ -11,17 +11,10 @@ merging the same batch twice changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.operators import cleaning, enrich
-from cardwatch.plans import inputs
-from cardwatch.plans.sql_parts import SCORED_CTE
 from cardwatch.sources import bucketed
-from cardwatch.sources.workspace import output_path
-
-FIRST_LOAD_BEFORE = "2025-04-15 00:00:00"
-
 
 def _prepared(rows: DataFrame) -> DataFrame:
     t = enrich.calendar_features(rows)
@@ -66,20 +59,3 @@ def merge_transactions(
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     return bucketed.read_buckets(spark, path, schemas.TRANSACTIONS).select(*schemas.TRANSACTION_COLUMNS)
-
-
-def incremental_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load payments before 2025-04-15, merge all other rows (null dates
-    included), merge that batch again, and return the table."""
-    payments = inputs.payments(spark, data_dir)
-    before = F.col("transaction_date") < F.lit(FIRST_LOAD_BEFORE).cast("timestamp_ntz")
-    first = payments.filter(before)
-    rest = payments.filter(~F.coalesce(before, F.lit(False)))
-    path = output_path(spark, data_dir, "incremental", "transactions")
-    load_transactions(spark, first, path)
-    merge_transactions(spark, rest, path)
-    merge_transactions(spark, rest, path)
-    return read_transactions(spark, path)
-
-
-INCREMENTAL_TRANSACTIONS_UPSERT_SQL = f"WITH {SCORED_CTE} SELECT * FROM tx"
