@@ -16,6 +16,7 @@ from cardwatch import schemas
 from cardwatch.operators import cleaning, enrich
 from cardwatch.sources import bucketed
 
+
 def _prepared(rows: DataFrame) -> DataFrame:
     t = enrich.calendar_features(rows)
     return enrich.score(enrich.customer_baseline(t)).select(*schemas.TRANSACTION_COLUMNS)
