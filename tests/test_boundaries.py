@@ -14,8 +14,8 @@ from cardwatch.operators import cleaning, enrich, evaluation, features, reports
 from cardwatch.operators.sequence import burst_sessions, with_previous
 from cardwatch.operators.labels import label_by_quota
 
+# Payments made up for the test: id, customer, time, amount, location, is_fraud.
 ROWS = [
-    # id, customer, time, amount, location, is_fraud
     (1, 1, "2024-01-01 09:00:00", 10.0, "Domestic", 0),
     (2, 1, "2024-01-01 09:09:59", 10.0, "Domestic", 1),
     (3, 1, "2024-01-01 09:19:59", 10.0, "Domestic", 0),

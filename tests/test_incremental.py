@@ -10,6 +10,7 @@ from cardwatch import schemas
 from cardwatch.operators.enrich import prepare
 from cardwatch.plans.incremental import load_transactions, merge_transactions, read_transactions
 
+# Payments made up for the test.
 FIRST = [
     (1, 1, "2024-01-01 09:00:00", 10.0, "Retail", "Domestic", "POS", 0),
     (2, 1, "2024-01-01 10:00:00", 30.0, " retail", "domestic", "pos", 1),
