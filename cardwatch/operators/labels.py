@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import unit_hash_bits
-from cardwatch.operators.selection import first_rows_condition
+from cardwatch.operators.selection import first_rows_condition, kth_rows
 from cardwatch.operators.sequence import with_previous
 
 # Label quotas: 4 percent of rows are labelled; of that target, 40 percent
@@ -41,10 +41,10 @@ def hash_order(salt: str, key: str = "transaction_id") -> Column:
     return unit_hash_bits(salt, key)
 
 
-def first_by_hash(df: DataFrame, salt: str, n: int, key: str = "transaction_id") -> Column:
+def first_by_hash(df: DataFrame, salt: str, n: int, key: str = "transaction_id", count: int | None = None) -> Column:
     """Condition true on the ``n`` rows of ``df`` with the smallest hash draw
-    (ties to the smaller key)."""
-    return first_rows_condition(df, hash_order(salt, key), key, n)
+    (ties to the smaller key); ``count`` is the row count of ``df`` if known."""
+    return first_rows_condition(df, hash_order(salt, key), key, n, count=count)
 
 
 def largest_condition(df: DataFrame, n: int, value: str = "amount", key: str = "transaction_id") -> Column:
@@ -55,9 +55,11 @@ def largest_condition(df: DataFrame, n: int, value: str = "amount", key: str = "
 
 def high_amount_flag(t: DataFrame, n_rows: int) -> Column:
     q = share(label_target(n_rows), "high")
-    pool_cond = largest_condition(t, HIGH_POOL_FACTOR * q)
+    pool_size = HIGH_POOL_FACTOR * q
+    amounts, _ = kth_rows(t, -F.col("amount"), "transaction_id", [])
+    pool_cond = first_rows_condition(t, -F.col("amount"), "transaction_id", pool_size, count=amounts)
     pool = t.filter(pool_cond)
-    return pool_cond & first_by_hash(pool, "high", q)
+    return pool_cond & first_by_hash(pool, "high", q, count=min(pool_size, amounts))
 
 
 def rapid_candidates() -> Column:
@@ -93,7 +95,7 @@ def label_by_quota(t: DataFrame) -> DataFrame:
     n_picked = flagged.filter(picked).count()
     rest = target - n_picked
     remaining = flagged.filter(~picked)
-    fill = ~picked & first_by_hash(remaining, "fill", rest) if rest > 0 else F.lit(False)
+    fill = ~picked & first_by_hash(remaining, "fill", rest, count=n_rows - n_picked) if rest > 0 else F.lit(False)
     out = flagged.withColumn("fill", fill)
     pick = (
         F.when(F.col("high"), F.lit("high"))
