@@ -29,12 +29,12 @@ NIGHT_BEFORE_HOUR = 6
 SAMPLE_PER_HUNDRED = 1
 
 
-def label_target(n_rows: int) -> int:
-    return (TARGET_PER_HUNDRED * n_rows) // 100
+def label_target(n_rows: int, per_hundred: int = TARGET_PER_HUNDRED) -> int:
+    return (per_hundred * n_rows) // 100
 
 
-def share(target: int, pick: str) -> int:
-    return (SHARE_TENTHS[pick] * target) // 10
+def share(target: int, pick: str, share_tenths: dict[str, int] | None = None) -> int:
+    return ((share_tenths or SHARE_TENTHS)[pick] * target) // 10
 
 
 def hash_order(salt: str, key: str = "transaction_id") -> Column:
@@ -53,8 +53,8 @@ def largest_condition(df: DataFrame, n: int, value: str = "amount", key: str = "
     return first_rows_condition(df, -F.col(value), key, n)
 
 
-def high_amount_flag(t: DataFrame, n_rows: int) -> Column:
-    q = share(label_target(n_rows), "high")
+def high_amount_flag(t: DataFrame, n_rows: int, per_hundred: int = TARGET_PER_HUNDRED, share_tenths=None) -> Column:
+    q = share(label_target(n_rows, per_hundred), "high", share_tenths)
     pool_size = HIGH_POOL_FACTOR * q
     amounts, _ = kth_rows(t, -F.col("amount"), "transaction_id", [])
     pool_cond = first_rows_condition(t, -F.col("amount"), "transaction_id", pool_size, count=amounts)
@@ -70,26 +70,34 @@ def intl_candidates() -> Column:
     return F.coalesce((F.col("location") == "International") & (F.col("hour") < NIGHT_BEFORE_HOUR), F.lit(False))
 
 
-def rapid_flag(tg: DataFrame, n_rows: int) -> Column:
+def rapid_flag(tg: DataFrame, n_rows: int, per_hundred: int = TARGET_PER_HUNDRED, share_tenths=None) -> Column:
     cand = F.coalesce(rapid_candidates(), F.lit(False))
-    q = share(label_target(n_rows), "rapid")
+    q = share(label_target(n_rows, per_hundred), "rapid", share_tenths)
     return cand & first_by_hash(tg.filter(cand), "rapid", q)
 
 
-def intl_flag(t: DataFrame, n_rows: int) -> Column:
-    q = share(label_target(n_rows), "intl")
+def intl_flag(t: DataFrame, n_rows: int, per_hundred: int = TARGET_PER_HUNDRED, share_tenths=None) -> Column:
+    q = share(label_target(n_rows, per_hundred), "intl", share_tenths)
     return intl_candidates() & first_by_hash(t.filter(intl_candidates()), "intl", q)
 
 
-def label_by_quota(t: DataFrame) -> DataFrame:
+def label_by_quota(
+    t: DataFrame, per_hundred: int = TARGET_PER_HUNDRED, share_tenths: dict[str, int] | None = None
+) -> DataFrame:
     """Add ``high``, ``rapid``, ``intl`` and ``fill`` pick flags, ``label``
-    (exactly floor(4% of rows) ones) and ``pick`` (the first pick that chose
-    the row). ``t`` must be cleaned payments with calendar features; it is
-    checkpointed with its gaps, since every quota cut reads it again."""
+    (exactly floor(per_hundred% of rows) ones) and ``pick`` (the first pick
+    that chose the row). ``share_tenths`` gives each rule pick's share of the
+    target in tenths (default 4, 3 and 2). ``t`` must be cleaned payments with
+    calendar features; it is checkpointed with its gaps, since every quota cut
+    reads it again."""
     tg = with_previous(t).checkpoint()
     n_rows = tg.count()
-    target = label_target(n_rows)
-    flags = {"high": high_amount_flag(tg, n_rows), "rapid": rapid_flag(tg, n_rows), "intl": intl_flag(tg, n_rows)}
+    target = label_target(n_rows, per_hundred)
+    flags = {
+        "high": high_amount_flag(tg, n_rows, per_hundred, share_tenths),
+        "rapid": rapid_flag(tg, n_rows, per_hundred, share_tenths),
+        "intl": intl_flag(tg, n_rows, per_hundred, share_tenths),
+    }
     flagged = tg.withColumns({k: F.coalesce(v, F.lit(False)) for k, v in flags.items()})
     picked = F.col("high") | F.col("rapid") | F.col("intl")
     n_picked = flagged.filter(picked).count()

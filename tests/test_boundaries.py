@@ -13,6 +13,7 @@ from cardwatch import schemas
 from cardwatch.operators import cleaning, enrich, evaluation, features, reports
 from cardwatch.operators.sequence import burst_sessions, with_previous
 from cardwatch.operators.labels import label_by_quota
+from cardwatch.plans import inputs
 
 # Payments made up for the test: id, customer, time, amount, location, is_fraud.
 ROWS = [
@@ -198,3 +199,13 @@ def test_hot_customer_path_matches(payments):
     )
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, hot.collect()))
     assert plain.count() == t.count()
+
+
+def test_label_quota_parameters(spark, sf0001):
+    t = inputs.cleaned(spark, sf0001)
+    n = t.count()
+    labelled = label_by_quota(t, per_hundred=10, share_tenths={"high": 5, "rapid": 2, "intl": 1})
+    counts = {r["pick"]: r["n"] for r in labelled.groupBy("pick").agg(F.count(F.lit(1)).alias("n")).collect()}
+    target = (10 * n) // 100
+    assert sum(v for k, v in counts.items() if k is not None) == target
+    assert counts["high"] == (5 * target) // 10
