@@ -12,12 +12,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
+from cardwatch.operators.enrich import customer_stats
 from cardwatch.plans import approximate, inputs, preparation, reports, runner
 from cardwatch.plans.reports import RAPID_TRANSACTION_DETECTION_SQL
 from cardwatch.plans.streams import (
     STREAM_CUSTOMER_BASELINE_SQL,
     STREAM_DAILY_FRAUD_TREND_SQL,
     STREAM_FRAUD_OVERVIEW_SQL,
+    STREAM_SCORE_PAYMENTS_SQL,
 )
 from cardwatch.sources import sinks
 from cardwatch.sources.views import run_sql
@@ -150,6 +152,8 @@ def test_stream_restart_gives_same_result(spark, sf0001):
     base, base_cp, overview, overview_cp = (
         os.path.join(work, p) for p in ("base", "base_cp", "overview", "overview_cp")
     )
+    scored, scored_q, scored_cp = (os.path.join(work, p) for p in ("scored", "scored_q", "scored_cp"))
+    baselines = customer_stats(inputs.cleaned(spark, sf0001))
 
     def run():
         stream = S.source_stream(spark, work, "payments", schemas.PAYMENTS, max_files_per_trigger=1)
@@ -158,6 +162,7 @@ def test_stream_restart_gives_same_result(spark, sf0001):
         S.rapid_transactions(stream, rapid_seen, rapid, rapid_cp)
         S.customer_baseline(stream, base, base_cp)
         S.fraud_overview(stream, overview, overview_cp)
+        S.score_payments(stream, baselines, scored, scored_q, scored_cp)
 
     run()
     first = spark.read.parquet(out).count()
@@ -175,6 +180,7 @@ def test_stream_restart_gives_same_result(spark, sf0001):
     assert_matches_sql(S.read_rapid(spark, rapid), sf0001, RAPID_TRANSACTION_DETECTION_SQL)
     assert_matches_sql(S.read_baselines(spark, base), sf0001, STREAM_CUSTOMER_BASELINE_SQL)
     assert_matches_sql(spark.read.parquet(overview), sf0001, STREAM_FRAUD_OVERVIEW_SQL)
+    assert_matches_sql(spark.read.parquet(scored), sf0001, STREAM_SCORE_PAYMENTS_SQL)
     assert len(glob.glob(os.path.join(out, "*.parquet"))) >= 1
 
 
