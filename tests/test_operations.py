@@ -16,6 +16,7 @@ from cardwatch.operators.enrich import customer_stats
 from cardwatch.plans import approximate, inputs, preparation, reports, runner
 from cardwatch.plans.reports import RAPID_TRANSACTION_DETECTION_SQL
 from cardwatch.plans.streams import (
+    STREAM_ALERT_STATUS_COUNTS_SQL,
     STREAM_CUSTOMER_BASELINE_SQL,
     STREAM_DAILY_FRAUD_TREND_SQL,
     STREAM_FRAUD_OVERVIEW_SQL,
@@ -194,3 +195,27 @@ def test_run_sql_over_views(spark, sf0001):
     got = {r["merchant_category"]: (r["n"], r["f"]) for r in by_sql.collect()}
     want = {r["merchant_category"]: (r["total_transactions"], r["fraud_count"]) for r in by_df.collect()}
     assert got == want
+
+
+def test_alert_stream_restart_gives_same_counts(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="alerts-")
+    staged = os.path.join(work, "staged")
+    os.makedirs(staged)
+    files = _split_feed(os.path.join(sf0001, "fraud_alerts.parquet"), staged, 3)
+    feed = os.path.join(work, "fraud_alerts")
+    os.makedirs(feed)
+    tables, cp = os.path.join(work, "tables"), os.path.join(work, "cp")
+
+    def run():
+        stream = S.source_stream(spark, work, "fraud_alerts", schemas.FRAUD_ALERTS, max_files_per_trigger=1)
+        S.alert_status_counts(stream, tables, cp)
+
+    os.link(files[0], os.path.join(feed, os.path.basename(files[0])))
+    run()
+    for f in files[1:]:
+        os.link(f, os.path.join(feed, os.path.basename(f)))
+    # The first part is delivered again under a new name: its alerts count once.
+    os.link(files[0], os.path.join(feed, "again-" + os.path.basename(files[0])))
+    run()
+    run()
+    assert_matches_sql(S.read_alert_status_counts(spark, tables), sf0001, STREAM_ALERT_STATUS_COUNTS_SQL)
