@@ -9,7 +9,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch.operators import enrich, features, labels
 from cardwatch.operators import selection as S
+from cardwatch.plans import inputs
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +87,18 @@ def test_rank_rows_splits_a_repeated_value(table):
     got = sorted((r["r"], r["id"]) for r in ranked.collect())
     order = brute(table)
     assert got == [(i + 1, idv) for i, (_, idv) in enumerate(order)]
+
+
+def test_draws_do_not_depend_on_partitioning(spark, sf0001):
+    t = inputs.cleaned(spark, sf0001)
+    shapes = [t.coalesce(1), t.repartition(7, "customer_id"), t.orderBy(F.desc("transaction_id")).repartition(3)]
+
+    def ids(df):
+        return sorted(r["transaction_id"] for r in df.collect())
+
+    samples = [ids(labels.exact_sample(s)) for s in shapes]
+    assert samples[0] == samples[1] == samples[2] and len(samples[0]) == t.count() // 100
+    splits = [ids(features.stratified_split(s).filter("split = 'test'")) for s in shapes]
+    assert splits[0] == splits[1] == splits[2]
+    routed = [sorted(map(tuple, enrich.assign_weighted(s).collect())) for s in shapes]
+    assert routed[0] == routed[1] == routed[2]
