@@ -50,3 +50,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     alerts_plan = _plan(reports.fraud_alert_status_summary(spark, sf0001))
     scan = next(line for line in alerts_plan.splitlines() if "FileScan parquet" in line)
     assert "alert_date" not in scan.split("ReadSchema:")[1]
+
+
+def test_top_fifty_is_a_partial_top_k(spark, sf0001):
+    plan = _plan(reports.high_value_suspicious_transactions(spark, sf0001))
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan
