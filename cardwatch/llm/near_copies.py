@@ -21,7 +21,7 @@ from cardwatch.llm.tables import read_documents, stored
 from cardwatch.llm.words import TextSlice, over_texts, scramble, slices
 
 SHINGLE = 5
-BANDS, ROWS = 20, 4
+BANDS, ROWS = 20, 5
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -138,13 +138,14 @@ def _content(text: str = "text"):
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
 
 
-def near_copy_roots(docs: DataFrame, least: float = 0.8) -> DataFrame:
+def near_copy_roots(docs: DataFrame, least: float = 0.8, rounds: int = 3) -> DataFrame:
     """(content, root) of all texts that have a near copy with another text.
 
     Equal texts share one content key and are compared once. In each bucket of
     equal bands, every text is compared with one centre, so a bucket costs as
-    many comparisons as it has members. Rounds with newly drawn centres follow
-    for texts that are still apart, until a round joins nothing more."""
+    many comparisons as it has members. Further rounds draw new centres, one for
+    each bucket, for the texts that are still apart; two similar texts share
+    about a third of their buckets, so each round gives them several chances."""
     texts = docs.select(_content().alias("content"), F.coalesce("text", F.lit("")).alias("text"))
     bands = over_texts(texts, ["content"], "bands array<long>", _band_keys)
     members = stored(
@@ -157,8 +158,8 @@ def near_copy_roots(docs: DataFrame, least: float = 0.8) -> DataFrame:
     candidates = stored(
         texts.join(involved, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")), "candidate-texts"
     )
-    links, roots, number = None, members.select("content", F.col("content").alias("root")).limit(0), 0
-    while True:
+    links, roots = None, members.select("content", F.col("content").alias("root")).limit(0)
+    for number in range(rounds):
         drawn = F.xxhash64("content", F.lit(number), *([F.col("bucket")] if number else []))
         centres = members.groupBy("bucket").agg(F.min_by("content", drawn).alias("centre"))
         pairs = (
@@ -171,10 +172,10 @@ def near_copy_roots(docs: DataFrame, least: float = 0.8) -> DataFrame:
         text = lambda side: candidates.select(F.col("content").alias(side), F.col("text").alias(f"text_{side}"))
         found = stored(_verified(pairs.select("a", "b").join(text("a"), "a").join(text("b"), "b"), least), "near-copies")
         if found.isEmpty():
-            return roots
+            break
         links = found if links is None else links.union(found)
         roots = components(links)
-        number += 1
+    return roots
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
