@@ -9,8 +9,10 @@ Neighbouring windows with one trigger form a phrase.
 
 The distinct phrases are the dictionary. A phrase that occurred before is
 repeated as a whole. Only dictionary phrases that share a trigger but differ
-need a look at their single windows. Sorting by hash instead of by letter puts
-equal strings side by side just as a suffix array does.
+are cut into blocks of eight windows; blocks are sifted in the same way by the
+string that all their windows share, and single windows are compared only where
+that leaves a doubt. Sorting by hash instead of by letter puts equal strings
+side by side just as a suffix array does.
 """
 
 from __future__ import annotations
@@ -29,13 +31,15 @@ from cardwatch.llm.words import TextSlice, slices
 
 LENGTH = 100
 TRIGGER = 24
+BLOCK = 8
 #: Low bits of a packed trigger hold its position; texts are shorter than this.
 _PLACE = np.uint64((1 << 30) - 1)
 
 
 def parse(part: TextSlice, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Phrases of a slice: text, first window, number of windows, trigger hash
-    and phrase hash. Windows never cross texts."""
+    """Phrases of a slice: text, first window, number of windows, distance of
+    the trigger from the first window, trigger hash and phrase hash. Windows
+    never cross texts."""
     n = len(part.data)
     starts = np.arange(max(n - TRIGGER + 1, 0))
     gram = part.hashes(starts, starts + TRIGGER)
@@ -55,7 +59,11 @@ def parse(part: TextSlice, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(window)))
     begin = window[first]
-    return text[first], begin - part.offsets[text[first]], count, gram[trigger[first]], part.hashes(begin, begin + count - 1 + length)
+    mark = trigger[first]
+    return text[first], begin - part.offsets[text[first]], count, mark - begin, gram[mark], part.hashes(begin, begin + count - 1 + length)
+
+
+_HASHED = "outer long, inner long, doc long, span long"
 
 
 def _placed(docs: DataFrame, text: str) -> DataFrame:
@@ -66,32 +74,30 @@ def _placed(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _phrases(docs: DataFrame) -> DataFrame:
-    """(trigger, phrase, doc, span); a span packs copy, first window and number
-    of windows, so that spans of a document sort by place."""
+    """(outer, inner, doc, span) with the hashes of trigger and phrase. A span
+    packs copy, first window, distance of the trigger and number of windows, so
+    that spans of a document sort by place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, copy = (batch.column(k).to_numpy() for k in (0, 1))
             for low, _, part in slices(batch.column(2)):
-                text, first, count, trigger, phrase = parse(part)
-                span = copy[low + text] << 38 | first << 8 | count
+                text, first, count, mark, trigger, phrase = parse(part)
+                span = copy[low + text] << 45 | first << 15 | mark << 8 | count
                 columns = [trigger.view(np.int64), phrase.view(np.int64), doc[low + text], span]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["trigger", "phrase", "doc", "span"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["outer", "inner", "doc", "span"])
 
-    return docs.mapInArrow(run, "trigger long, phrase long, doc long, span long")
+    return docs.mapInArrow(run, _HASHED)
 
 
-def _unpacked(span: str = "span") -> list:
-    return [
-        F.shiftright(span, 38).alias("copy"),
-        F.shiftright(span, 8).bitwiseAND((1 << 30) - 1).alias("first"),
-        F.col(span).bitwiseAND(255).alias("count"),
-    ]
+def _unpacked() -> list:
+    part = lambda shift, bits: F.shiftright("span", shift).bitwiseAND((1 << bits) - 1)
+    return [part(45, 15).alias("copy"), part(15, 30).alias("first"), part(8, 7).alias("mark"), part(0, 8).alias("count")]
 
 
 def _with_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Every document's compressed text with the list of its ``spans``
-    (doc, copy, first, count), null if it has none."""
+    (doc, copy, first, count, mark), null if it has none."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1)
@@ -100,50 +106,66 @@ def _with_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], names=["doc", "copy", "packed"])
 
     packed = docs.mapInArrow(pack, "doc long, copy long, packed binary")
-    lists = spans.groupBy("doc", "copy").agg(F.collect_list(F.struct("first", "count")).alias("spans"))
+    lists = spans.groupBy("doc", "copy").agg(F.collect_list(F.struct("first", "count", "mark")).alias("spans"))
     return packed.join(lists, ["doc", "copy"], "left")
 
 
-def _spans(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _spans(column: pa.Array) -> Iterator[list[np.ndarray]]:
+    """First window, number of windows and distance of the trigger, per text."""
     for row in column:
-        pairs = row.values
-        yield (pairs.field(0).to_numpy(), pairs.field(1).to_numpy()) if pairs is not None else (np.zeros(0, int), np.zeros(0, int))
+        yield [np.zeros(0, int) if row.values is None else row.values.field(k).to_numpy() for k in range(3)]
+
+
+def _cut(first: np.ndarray, count: np.ndarray, mark: np.ndarray, block: int) -> tuple[np.ndarray, ...]:
+    """Cut spans where the distance from window to trigger is a multiple of
+    ``block``, which is the same place in all texts that hold the trigger."""
+    window = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+    trigger = np.repeat(first + mark, count)
+    piece = (trigger - window) // block
+    new = np.ones(len(window), bool)
+    new[1:] = (piece[1:] != piece[:-1]) | (trigger[1:] != trigger[:-1])
+    at = np.flatnonzero(new)
+    return window[at], np.diff(np.append(at, len(window))), trigger[at] - window[at], trigger[at] - piece[at] * block
 
 
-def _single_windows(texts: DataFrame) -> DataFrame:
-    """Two hashes and the place of every window in the listed phrases."""
+def _pieces(texts: DataFrame, block: int) -> DataFrame:
+    """The listed spans in blocks of up to ``block`` windows: the hash of the
+    string that all windows of the whole block share, and of the block's text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor()
         for batch in batches:
-            for doc, copy, packed, (first, count) in zip(batch.column(0), batch.column(1), batch.column(2), _spans(batch.column(3)), strict=True):
+            for doc, copy, packed, spans in zip(batch.column(0), batch.column(1), batch.column(2), _spans(batch.column(3)), strict=True):
                 data = np.frombuffer(expand.decompress(packed.as_buffer()), np.uint8)
                 part = TextSlice(data, np.array([0, len(data)]))
-                at = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
-                a, b = part.hashes(at, at + LENGTH // 2), part.hashes(at + LENGTH // 2, at + LENGTH)
-                columns = [a.view(np.int64), b.view(np.int64), np.full(len(at), doc.as_py()), copy.as_py() << 38 | at << 8 | 1]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["head", "tail", "doc", "span"])
+                first, count, mark, last = _cut(*spans, block)
+                outer, inner = part.hashes(last, last - block + 1 + LENGTH), part.hashes(first, first + count - 1 + LENGTH)
+                span = copy.as_py() << 45 | first << 15 | mark << 8 | count
+                columns = [outer.view(np.int64), inner.view(np.int64), np.full(len(first), doc.as_py()), span]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["outer", "inner", "doc", "span"])
 
-    return texts.where("spans IS NOT NULL").mapInArrow(run, "head long, tail long, doc long, span long")
+    return texts.where("spans IS NOT NULL").mapInArrow(run, _HASHED)
 
 
-def _later(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Rows (key, doc, span) whose key occurs earlier."""
-    firsts = rows.groupBy(key).agg(F.min(F.struct("doc", "span")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return rows.join(firsts, key).where(F.struct("doc", "span") > F.col("first")).select("doc", *_unpacked())
+def _sifted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans whose text occurs earlier, and first occurrences of texts that
+    share only their outer hash with others, where single windows may recur."""
+    again = rows.groupBy("outer").agg(F.count("*").alias("n")).where("n > 1").select("outer")
+    shared = stored(rows.join(again, "outer"), "shared-spans")
+    dictionary = shared.groupBy("outer", "inner").agg(F.min(F.struct("doc", "span")).alias("first"), F.count("*").alias("n"))
+    later = shared.join(dictionary.where("n > 1"), ["outer", "inner"]).where(F.struct("doc", "span") > F.col("first"))
+    unlike = dictionary.groupBy("outer").agg(F.count("*").alias("n")).where("n > 1").select("outer")
+    unsure = dictionary.join(unlike, "outer").select("first.*")
+    return later.select("doc", *_unpacked()), unsure.select("doc", *_unpacked())
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc, copy, first, count): runs of windows that all occur earlier.
+    """(doc, copy, first, mark, count): runs of windows that all occur earlier.
     ``docs`` holds doc, copy and text."""
-    phrases = _phrases(docs)
-    again = phrases.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger")
-    shared = stored(phrases.join(again, "trigger"), "shared-phrases")
-    dictionary = shared.groupBy("trigger", "phrase").agg(F.min(F.struct("doc", "span")).alias("first"))
-    unlike = dictionary.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger")
-    unsure = dictionary.join(unlike, "trigger").select("first.*").select("doc", *_unpacked())
-    windows = stored(_single_windows(_with_texts(docs, unsure)), "single-windows")
-    return _later(shared, ["trigger", "phrase"]).union(_later(windows, ["head", "tail"]))
+    phrases, unsure = _sifted(_phrases(docs))
+    blocks, unsure = _sifted(_pieces(_with_texts(docs, unsure), BLOCK))
+    windows, _ = _sifted(_pieces(_with_texts(docs, unsure), 1))
+    return phrases.union(blocks).union(windows)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -160,7 +182,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         expand = zstandard.ZstdDecompressor()
         for batch in batches:
             rows = []
-            for packed, (first, count) in zip(batch.column(2), _spans(batch.column(3)), strict=True):
+            for packed, (first, count, _) in zip(batch.column(2), _spans(batch.column(3)), strict=True):
                 data = np.frombuffer(expand.decompress(packed.as_buffer()), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
                 np.add.at(change, first, 1)
