@@ -69,14 +69,21 @@ def pct(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(col(numerator).cast("double") * F.lit(100.0), col(denominator).cast("double"))
 
 
+def micros_between(earlier: str | Column, later: str | Column) -> Column:
+    """Exact microseconds between two zone-less timestamps. Subtracting them
+    directly keeps the session's time zone and its clock changes out."""
+    seconds = (col(later) - col(earlier)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
+
+
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col(ts))
+    return micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), ts)
 
 
 def minutes_between(earlier: str | Column, later: str | Column) -> Column:
     """Exact gap in minutes: integer microseconds divided by 60,000,000."""
-    return F.timestamp_diff("MICROSECOND", col(earlier), col(later)) / F.lit(60_000_000.0)
+    return micros_between(earlier, later) / F.lit(60_000_000.0)
 
 
 def flag(cond: Column) -> Column:

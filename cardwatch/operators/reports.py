@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.columns import flag, minutes_between, pct, round_half
+from cardwatch.functions.columns import flag, micros_between, minutes_between, pct, round_half
 from cardwatch.operators.sequence import rapid_rows
 
 HIGH_RISK_ABOVE = 60
@@ -421,10 +421,9 @@ def customer_velocity_profile(tx: DataFrame) -> DataFrame:
     one clock hour and any one calendar day. Two plain aggregations: first
     per (customer, hour), which spreads a hot customer over its hours, then
     per customer over those small rows."""
-    per_hour = tx.groupBy("customer_id", F.date_trunc("hour", "transaction_date").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_day = per_hour.groupBy("customer_id", F.to_date("hour_start").alias("day")).agg(
+    day, hour = F.to_date("transaction_date").alias("day"), F.hour("transaction_date").alias("hour")
+    per_hour = tx.groupBy("customer_id", day, hour).agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_hour.groupBy("customer_id", "day").agg(
         F.sum("n").alias("n_day"), F.max("n").alias("n_hour")
     )
     return per_day.groupBy("customer_id").agg(
@@ -440,14 +439,13 @@ def merchant_category_drift(tx: DataFrame) -> DataFrame:
     category's previous week with payments. Weeks start on Monday. The lag
     runs over the (category, week) aggregate: a handful of categories times
     the weeks covered, so each window partition is small."""
-    weekly = tx.groupBy("merchant_category", F.date_trunc("week", "transaction_date").alias("week")).agg(
-        *_core()
-    )
+    day = F.to_date("transaction_date")
+    weekly = tx.groupBy("merchant_category", F.date_sub(day, F.weekday(day)).alias("week")).agg(*_core())
     rate = pct("fraud_count", "total_transactions")
     prev = F.lag(rate).over(Window.partitionBy("merchant_category").orderBy("week"))
     return weekly.select(
         "merchant_category",
-        F.to_date("week").alias("week_start"),
+        F.col("week").alias("week_start"),
         "total_transactions",
         "fraud_count",
         rate.alias("fraud_rate_pct"),
@@ -464,7 +462,7 @@ def alert_backlog_age(alerts: DataFrame, pending: str = "Pending") -> DataFrame:
     current = latest_alert_per_transaction(alerts)
     as_of = alerts.agg(F.max("alert_date").alias("as_of"))
     open_ = current.filter(F.col("status") == pending).crossJoin(F.broadcast(as_of))  # one row
-    age_days = F.timestamp_diff("MICROSECOND", F.col("alert_date"), F.col("as_of")) / F.lit(86_400_000_000.0)
+    age_days = micros_between("alert_date", "as_of") / F.lit(86_400_000_000.0)
     band = None
     for limit, label in BACKLOG_BANDS:
         band = F.when(age_days < limit, F.lit(label)) if band is None else band.when(age_days < limit, F.lit(label))

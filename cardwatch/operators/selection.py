@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 MAX_RANKED_ROWS = 1_000_000
 HISTOGRAM_BUCKETS = 1024
-_MAX_DEPTH = 12
+_MAX_DEPTH = 60
 # Largest per-range table that is broadcast; larger ones join normally.
 MAX_BROADCAST_ROWS = 100_000
 
@@ -90,8 +90,10 @@ def _kth_many(
     (``n_in`` of them). One histogram serves every rank; only buckets that
     hold a wanted rank are refined further."""
     sub = _range(cand, lo, hi)
-    if n_in <= max_ranked_rows or depth >= _MAX_DEPTH:
+    if n_in <= max_ranked_rows:
         return _rank_small(sub, needs)
+    if depth >= _MAX_DEPTH:
+        raise RuntimeError(f"{n_in} rows could not be told apart after {depth} refinements; are the tie values unique?")
     probs = [i / buckets for i in range(1, buckets)]
     edges = sorted(set(sub.approxQuantile("_v", probs, 1.0 / (4 * buckets))))
     hist = _bucket_counts(sub, edges)

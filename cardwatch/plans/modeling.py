@@ -166,7 +166,9 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = _stand_in(spark, data_dir, wide=True)
     path = output_path(spark, data_dir, "ml_predictions")
     sinks.write_table(E.prediction_rows(pred), path)
-    wide = X.model_features(pred)
+    # Cut-off and codes come from all rows, as in the feature matrix; only then is the test side kept.
+    tx = _prepared(spark, data_dir)
+    wide = E.stand_in_predictions(X.model_features(tx).filter(_test_side(spark, data_dir, tx)))
     sinks.export_csv(wide, output_path(spark, data_dir, "exports", "test_predictions_csv"))
     return sinks.read_table(spark, path)
 
@@ -273,15 +275,25 @@ SELECT 'False Negatives', CAST(fn AS DOUBLE) FROM cm"""
 
 # ------------------------------------------------------------------ forest
 
-_MODELS: dict[tuple[str, str], PipelineModel] = {}
-_ROWS: dict[tuple[str, str], DataFrame] = {}
+_MODELS: dict[tuple, PipelineModel] = {}
+_ROWS: dict[tuple, DataFrame] = {}
+
+
+def _payments_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Identifies the session and the current files of the payments table, so
+    that rows and model are rebuilt once the payments change."""
+    files = inputs.payments(spark, data_dir).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size").alias("f")
+    ).distinct()
+    seen = files.agg(F.count("*"), F.bit_xor("f")).first()
+    return (spark.sparkContext.applicationId, data_dir, *seen)
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with their split, built once per session and data folder
     and checkpointed, so that fitting, scoring and exports read them instead
     of rebuilding features, percentile and split each time."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = _payments_version(spark, data_dir)
     if key not in _ROWS:
         _ROWS[key] = _split_features(spark, data_dir).checkpoint()
     return _ROWS[key]
@@ -295,7 +307,7 @@ def _training_rows(rows: DataFrame) -> DataFrame:
 def fitted_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The forest fitted on the training side of ``data_dir``, fitted once per
     session and saved under the checkpoint folder."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = _payments_version(spark, data_dir)
     if key not in _MODELS:
         model = M.fit_forest(_training_rows(model_rows(spark, data_dir)))
         model.write().overwrite().save(output_path(spark, data_dir, "models", "forest"))

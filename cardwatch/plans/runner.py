@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,13 +29,27 @@ from cardwatch.sources import sinks
 from cardwatch.sources.workspace import output_path
 
 
-@dataclass(frozen=True)
+@dataclass
 class ReportInputs:
-    """The prepared transactions and the two other tables."""
+    """The prepared transactions and the two other tables, each opened by the
+    first report that reads it. A missing table fails only its own reports."""
 
-    transactions: DataFrame
-    cardholders: DataFrame
-    fraud_alerts: DataFrame
+    spark: SparkSession
+    data_dir: str
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        table = output_path(self.spark, self.data_dir, "reports", "transactions")
+        sinks.write_table(prepare(inputs.payments(self.spark, self.data_dir)), table)
+        return sinks.read_table(self.spark, table, schemas.TRANSACTIONS)
+
+    @cached_property
+    def cardholders(self) -> DataFrame:
+        return inputs.cardholders(self.spark, self.data_dir)
+
+    @cached_property
+    def fraud_alerts(self) -> DataFrame:
+        return inputs.fraud_alerts(self.spark, self.data_dir)
 
 
 Report = Callable[[ReportInputs], DataFrame]
@@ -67,8 +82,7 @@ SUMMARY_SCHEMA = T.StructType(
 
 
 def _message(exc: Exception) -> str:
-    text = f"{type(exc).__name__}: {exc}".strip()
-    return (text or type(exc).__name__)[:2000]
+    return f"{type(exc).__name__}: {exc}".strip()
 
 
 def run_reports(
@@ -79,17 +93,7 @@ def run_reports(
     reports = REPORTS if reports is None else reports
     results: dict[str, DataFrame] = {}
     rows = []
-    try:
-        table = output_path(spark, data_dir, "transactions")
-        sinks.write_table(prepare(inputs.payments(spark, data_dir)), table)
-        tables = ReportInputs(
-            sinks.read_table(spark, table, schemas.TRANSACTIONS),
-            inputs.cardholders(spark, data_dir),
-            inputs.fraud_alerts(spark, data_dir),
-        )
-    except Exception as exc:
-        failed = [(name, "failed", None, _message(exc)) for name in reports]
-        return spark.createDataFrame(failed, SUMMARY_SCHEMA), results
+    tables = ReportInputs(spark, data_dir)
     for name, report in reports.items():
         try:
             path = output_path(spark, data_dir, "reports", name)

@@ -41,7 +41,9 @@ def read_buckets(
     full = _with_bucket_field(schema)
     try:
         df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     if buckets is not None:
         df = df.filter(F.col(BUCKET).isin(buckets))
