@@ -8,6 +8,8 @@ three category columns mapped to their canonical spelling.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,22 +17,22 @@ from cardwatch.functions.columns import CATEGORY_DOMAINS, canonical
 from cardwatch.schemas import PAYMENT_COLUMNS
 
 
-def dedupe_payments(payments: DataFrame) -> DataFrame:
-    """One row per ``transaction_id``. Repeated deliveries are identical in
-    every column, so de-duplicating whole rows keeps exactly one row per id.
-    Whole-row ``distinct`` runs as a hash aggregate (copies are dropped in
-    the map-side partial aggregate, before the shuffle), whereas keeping the
-    first row per id would need a sort-based aggregate for the text
-    columns; and every job that de-duplicates shares one identical subplan,
-    so Spark reuses its exchange instead of shuffling the feed twice."""
-    return payments.select(*PAYMENT_COLUMNS).distinct()
+def dedupe_payments(payments: DataFrame, columns: Iterable[str] = PAYMENT_COLUMNS) -> DataFrame:
+    """One row per ``transaction_id``, with that id and ``columns``.
+
+    Repeated deliveries are identical in every column, so the distinct rows of
+    the id with any other columns are exactly one per id. Naming only the
+    columns a job needs keeps the others out of the scan and the shuffle.
+    ``distinct`` runs as a hash aggregate that drops copies before the shuffle,
+    whereas keeping the first row per id would sort."""
+    return payments.select(*dict.fromkeys(["transaction_id", *columns])).distinct()
 
 
-def usable(payments: DataFrame) -> DataFrame:
+def usable(payments: DataFrame, columns: Iterable[str] = PAYMENT_COLUMNS) -> DataFrame:
     """Rows that carry both a customer and a time, each transaction once.
     The null filter runs first so that it reaches the Parquet scan."""
     kept = payments.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
-    return dedupe_payments(kept)
+    return dedupe_payments(kept, columns)
 
 
 def rejected(payments: DataFrame) -> DataFrame:
@@ -45,14 +47,15 @@ def rejected(payments: DataFrame) -> DataFrame:
 
 
 def canonicalize(df: DataFrame) -> DataFrame:
-    """Map merchant_category, location and device_type to their canonical
-    spelling; unknown text becomes NULL."""
-    return df.withColumns({name: canonical(name, values) for name, values in CATEGORY_DOMAINS.items()})
+    """Map merchant_category, location and device_type, where present, to
+    their canonical spelling; unknown text becomes NULL."""
+    present = {name: values for name, values in CATEGORY_DOMAINS.items() if name in df.columns}
+    return df.withColumns({name: canonical(name, values) for name, values in present.items()}) if present else df
 
 
-def clean_payments(payments: DataFrame) -> DataFrame:
+def clean_payments(payments: DataFrame, columns: Iterable[str] = PAYMENT_COLUMNS) -> DataFrame:
     """``T``: usable rows, deduplicated, with canonical categories."""
-    return canonicalize(usable(payments))
+    return canonicalize(usable(payments, columns))
 
 
 def text_mapping_profile(payments: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def text_mapping_profile(payments: DataFrame) -> DataFrame:
 
     The three columns are stacked into one narrow (column, value) stream and
     counted in a single aggregation, with partial counts before the shuffle."""
-    distinct = dedupe_payments(payments)
+    distinct = dedupe_payments(payments, CATEGORY_DOMAINS)
     stacked = distinct.select(
         F.explode(
             F.array(

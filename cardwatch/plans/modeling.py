@@ -39,7 +39,7 @@ def model_features(spark: SparkSession, data_dir: str, tx: DataFrame | None = No
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer codes of the three category columns, in sorted value order."""
-    t = inputs.cleaned(spark, data_dir)
+    t = inputs.cleaned(spark, data_dir, "merchant_category", "location", "device_type")
     return X.encode_categories(t).select(
         "transaction_id", "merchant_category_encoded", "location_encoded", "device_type_encoded"
     )
@@ -51,7 +51,8 @@ SELECT transaction_id, merchant_category_encoded, location_encoded, device_type_
 
 def time_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Night-time and business-hour flags of every payment with a time."""
-    p = dedupe_payments(inputs.payments(spark, data_dir).filter(F.col("transaction_date").isNotNull()))
+    timed = inputs.payments(spark, data_dir).filter(F.col("transaction_date").isNotNull())
+    p = dedupe_payments(timed, ["transaction_date"])
     return X.time_flags(calendar_features(p)).select("transaction_id", "hour", "is_night", "is_business_hours")
 
 
@@ -63,7 +64,7 @@ FROM payments WHERE transaction_date IS NOT NULL"""
 
 def amount_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance of each amount from its holder's mean, in deviations."""
-    t = customer_baseline(inputs.cleaned(spark, data_dir))
+    t = customer_baseline(inputs.cleaned(spark, data_dir, "customer_id", "amount"))
     return X.amount_zscore(t).select("transaction_id", "amount_zscore")
 
 
@@ -80,7 +81,7 @@ FEATURE_MATRIX_SQL = f"WITH {FEATURES_CTE} SELECT * FROM fm"
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact, repeatable 70/30 split that keeps the fraud share."""
-    return X.stratified_split(inputs.cleaned(spark, data_dir)).select("transaction_id", "is_fraud", "split")
+    return X.stratified_split(inputs.cleaned(spark, data_dir, "is_fraud")).select("transaction_id", "is_fraud", "split")
 
 
 STRATIFIED_SPLIT_SQL = f"WITH {SPLIT_CTE} SELECT transaction_id, is_fraud, split FROM sp"
@@ -97,7 +98,7 @@ SELECT split, count(*) AS rows, CAST(sum(is_fraud) AS BIGINT) AS fraud_count,
 
 
 def _test_side(spark: SparkSession, data_dir: str, tx: DataFrame | None = None):
-    return X.test_side_condition(inputs.cleaned(spark, data_dir) if tx is None else tx)
+    return X.test_side_condition(inputs.cleaned(spark, data_dir, "is_fraud") if tx is None else tx)
 
 
 def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +252,7 @@ ROC_AUC_SQL = f"WITH {SPLIT_CTE} SELECT roc_auc FROM auc"
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine-row metrics table; written and exported as CSV."""
-    tx = inputs.cleaned(spark, data_dir)
+    tx = inputs.cleaned(spark, data_dir, "is_fraud")
     metrics = E.model_metrics(tx, _stand_in(spark, data_dir))
     path = output_path(spark, data_dir, "model_metrics")
     sinks.write_table(metrics, path)
@@ -348,7 +349,7 @@ def train_and_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw payments to a trained forest: fit, score the test side, write
     predictions and metrics, export predictions, importances and metrics."""
     scored = score_transactions(spark, data_dir)
-    tx = inputs.cleaned(spark, data_dir)
+    tx = inputs.cleaned(spark, data_dir, "is_fraud")
     metrics = E.model_metrics(tx, scored)
     path = output_path(spark, data_dir, "model_metrics")
     sinks.write_table(metrics, path)

@@ -83,7 +83,9 @@ NORMALIZE_PAYMENT_TEXT_SQL = "WITH d AS (SELECT DISTINCT * FROM payments)\n" + "
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequencies of each cleaned category value, most common first."""
-    return cleaning.category_value_counts(inputs.cleaned(spark, data_dir))
+    return cleaning.category_value_counts(
+        inputs.cleaned(spark, data_dir, "merchant_category", "location", "device_type")
+    )
 
 
 CATEGORY_VALUE_COUNTS_SQL = f"WITH {CLEAN_CTE},\nn AS (SELECT count(*) AS n FROM t)\n" + "\nUNION ALL\n".join(
@@ -95,7 +97,8 @@ CATEGORY_VALUE_COUNTS_SQL = f"WITH {CLEAN_CTE},\nn AS (SELECT count(*) AS n FROM
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour, day of week and weekend flag of every payment with a time."""
-    p = cleaning.dedupe_payments(inputs.payments(spark, data_dir).filter(F.col("transaction_date").isNotNull()))
+    timed = inputs.payments(spark, data_dir).filter(F.col("transaction_date").isNotNull())
+    p = cleaning.dedupe_payments(timed, ["transaction_date"])
     return enrich.calendar_features(p).select("transaction_id", "transaction_date", "hour", "day_of_week", "is_weekend")
 
 
@@ -107,7 +110,7 @@ FROM payments WHERE transaction_date IS NOT NULL"""
 
 def customer_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holder's mean, sample deviation and count of amounts, on every row."""
-    t = inputs.cleaned(spark, data_dir)
+    t = inputs.cleaned(spark, data_dir, "customer_id", "amount")
     return enrich.customer_baseline(t).select(
         "transaction_id", "customer_id", "avg_amount", "std_amount", "transaction_count"
     )
@@ -126,7 +129,7 @@ RISK_SCORING_SQL = f"WITH {SCORED_CTE} SELECT transaction_id, customer_id, risk_
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """A placeholder customer table derived from the payments alone."""
-    return enrich.customer_dimension(inputs.cleaned(spark, data_dir))
+    return enrich.customer_dimension(inputs.cleaned(spark, data_dir, "customer_id", "transaction_date"))
 
 
 CUSTOMER_DIMENSION_SQL = f"""WITH {CLEAN_CTE},
@@ -158,7 +161,7 @@ FROM t WHERE is_fraud = 1"""
 
 def assign_weighted_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each payment to POS, Online or Mobile by fixed weights."""
-    return enrich.assign_weighted(cleaning.dedupe_payments(inputs.payments(spark, data_dir)))
+    return enrich.assign_weighted(cleaning.dedupe_payments(inputs.payments(spark, data_dir), []))
 
 
 ASSIGN_WEIGHTED_CATEGORY_SQL = f"""SELECT transaction_id,
@@ -192,7 +195,7 @@ WRITE_PARTITIONED_TRANSACTIONS_SQL = (
 
 def amount_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median, 95th and 99th percentiles of payment amounts."""
-    t = inputs.cleaned(spark, data_dir)
+    t = inputs.cleaned(spark, data_dir, "amount").checkpoint()
     p50, p95, p99 = exact_percentiles(t, "amount", [0.5, 0.95, 0.99])
     return spark.createDataFrame(
         [(p50, p95, p99)], "p50_amount double, p95_amount double, p99_amount double"
@@ -206,7 +209,7 @@ SELECT quantile_cont(amount, 0.5) AS p50_amount, quantile_cont(amount, 0.95) AS
 
 def high_amount_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag payments above the exact 95th percentile of amount."""
-    t = inputs.cleaned(spark, data_dir)
+    t = inputs.cleaned(spark, data_dir, "amount").checkpoint()
     return features.high_amount_flag(t, features.high_amount_cutoff(t)).select("transaction_id", "is_high_amount")
 
 
@@ -216,7 +219,7 @@ SELECT transaction_id, CAST(CASE WHEN amount > q THEN 1 ELSE 0 END AS INTEGER) A
 
 def previous_transaction_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with its holder's previous payment and the gap."""
-    return with_previous(inputs.cleaned(spark, data_dir)).select(
+    return with_previous(inputs.cleaned(spark, data_dir, "customer_id", "transaction_date")).select(
         "transaction_id",
         "customer_id",
         "transaction_date",
@@ -233,7 +236,9 @@ SELECT transaction_id, customer_id, transaction_date, previous_transaction_id, p
 
 def rapid_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of two or more payments each under ten minutes apart."""
-    return burst_sessions(inputs.cleaned(spark, data_dir), minutes=10.0)
+    return burst_sessions(
+        inputs.cleaned(spark, data_dir, "customer_id", "transaction_date", "amount", "is_fraud"), minutes=10.0
+    )
 
 
 RAPID_BURST_SESSIONS_SQL = f"""WITH {GAP_CTE},

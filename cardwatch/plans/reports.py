@@ -19,7 +19,7 @@ _FRAUD_AMOUNT = "sum(CASE WHEN is_fraud = 1 THEN amount ELSE 0.0 END)"
 
 def fraud_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row dashboard: volume, fraud count, fraud rate and fraud amounts."""
-    return R.fraud_overview(inputs.cleaned(spark, data_dir))
+    return R.fraud_overview(inputs.cleaned(spark, data_dir, "amount", "is_fraud"))
 
 
 FRAUD_OVERVIEW_SQL = f"""WITH {CLEAN_CTE}
@@ -32,7 +32,7 @@ FROM t"""
 
 def fraud_by_merchant_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud volume, rate and amount per merchant category, riskiest first."""
-    return R.fraud_by_merchant_category(inputs.cleaned(spark, data_dir))
+    return R.fraud_by_merchant_category(inputs.cleaned(spark, data_dir, "merchant_category", "amount", "is_fraud"))
 
 
 FRAUD_BY_MERCHANT_CATEGORY_SQL = f"""WITH {CLEAN_CTE}
@@ -43,7 +43,7 @@ ORDER BY fraud_rate_pct DESC, merchant_category NULLS FIRST"""
 
 def fraud_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud volume, rate and mean amount, domestic versus international."""
-    return R.fraud_by_location(inputs.cleaned(spark, data_dir))
+    return R.fraud_by_location(inputs.cleaned(spark, data_dir, "location", "amount", "is_fraud"))
 
 
 FRAUD_BY_LOCATION_SQL = f"""WITH {CLEAN_CTE}
@@ -54,7 +54,7 @@ ORDER BY fraud_rate_pct DESC, location NULLS FIRST"""
 
 def time_based_fraud_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud volume and rate by hour of the day."""
-    return R.time_based_fraud_analysis(inputs.cleaned(spark, data_dir))
+    return R.time_based_fraud_analysis(inputs.cleaned(spark, data_dir, "transaction_date", "is_fraud"))
 
 
 TIME_BASED_FRAUD_ANALYSIS_SQL = f"""WITH {CLEAN_CTE}
@@ -82,7 +82,7 @@ ORDER BY fraud_count DESC, fraud_amount DESC, per.customer_id"""
 
 def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume, fraud count, fraud rate and total amount."""
-    return R.daily_fraud_trend(inputs.cleaned(spark, data_dir))
+    return R.daily_fraud_trend(inputs.cleaned(spark, data_dir, "transaction_date", "amount", "is_fraud"))
 
 
 DAILY_FRAUD_TREND_SQL = f"""WITH {CLEAN_CTE}
@@ -108,7 +108,9 @@ LIMIT 50"""
 
 def rapid_transaction_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments less than 30 minutes after the holder's previous payment."""
-    return R.rapid_transaction_detection(with_previous(inputs.cleaned(spark, data_dir)), 30.0)
+    return R.rapid_transaction_detection(
+        with_previous(inputs.cleaned(spark, data_dir, "customer_id", "transaction_date", "amount", "is_fraud")), 30.0
+    )
 
 
 RAPID_TRANSACTION_DETECTION_SQL = f"""WITH {GAP_CTE}
@@ -131,7 +133,7 @@ ORDER BY alert_count DESC, status NULLS FIRST, reviewed_by NULLS FIRST"""
 
 def weekend_vs_weekday_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud volume, rate and mean amount, weekend against weekday."""
-    return R.weekend_vs_weekday_fraud(inputs.cleaned(spark, data_dir))
+    return R.weekend_vs_weekday_fraud(inputs.cleaned(spark, data_dir, "transaction_date", "amount", "is_fraud"))
 
 
 WEEKEND_VS_WEEKDAY_FRAUD_SQL = f"""WITH {CLEAN_CTE}
@@ -142,7 +144,7 @@ FROM t GROUP BY 1"""
 
 def device_type_fraud_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud volume, rate and mean amount per device type, riskiest first."""
-    return R.device_type_fraud_analysis(inputs.cleaned(spark, data_dir))
+    return R.device_type_fraud_analysis(inputs.cleaned(spark, data_dir, "device_type", "amount", "is_fraud"))
 
 
 DEVICE_TYPE_FRAUD_ANALYSIS_SQL = f"""WITH {CLEAN_CTE}
@@ -175,7 +177,7 @@ ORDER BY avg_risk_score DESC, per.customer_id"""
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, fraud, distinct card holders and the time range covered."""
-    return R.dataset_summary(inputs.cleaned(spark, data_dir))
+    return R.dataset_summary(inputs.cleaned(spark, data_dir, "customer_id", "transaction_date", "is_fraud"))
 
 
 DATASET_SUMMARY_SQL = f"""WITH {CLEAN_CTE}
@@ -186,7 +188,7 @@ FROM t"""
 
 def fraud_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud payments per merchant category, most common first."""
-    return R.fraud_category_counts(inputs.cleaned(spark, data_dir))
+    return R.fraud_category_counts(inputs.cleaned(spark, data_dir, "merchant_category", "is_fraud"))
 
 
 FRAUD_CATEGORY_COUNTS_SQL = f"""WITH {CLEAN_CTE}
@@ -199,7 +201,7 @@ GROUP BY merchant_category ORDER BY fraud_count DESC, merchant_category NULLS FI
 
 def high_value_fraud_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much fraud sits above the 95th percentile of amount."""
-    t = inputs.cleaned(spark, data_dir)
+    t = inputs.cleaned(spark, data_dir, "amount", "is_fraud").checkpoint()
     (q,) = exact_percentiles(t, "amount", [0.95])
     return R.high_value_fraud_share(t, q)
 
@@ -216,7 +218,9 @@ FROM s, tot GROUP BY segment"""
 
 def rapid_fraud_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much fraud follows the holder's previous payment within ten minutes."""
-    return R.rapid_fraud_share(with_previous(inputs.cleaned(spark, data_dir)), 10.0)
+    return R.rapid_fraud_share(
+        with_previous(inputs.cleaned(spark, data_dir, "customer_id", "transaction_date", "is_fraud")), 10.0
+    )
 
 
 RAPID_FRAUD_SHARE_SQL = f"""WITH {GAP_CTE},
@@ -230,7 +234,7 @@ FROM s, tot GROUP BY segment"""
 
 def intl_night_risk_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate of international night payments against all others."""
-    return R.intl_night_risk_ratio(inputs.cleaned(spark, data_dir))
+    return R.intl_night_risk_ratio(inputs.cleaned(spark, data_dir, "transaction_date", "location", "is_fraud"))
 
 
 INTL_NIGHT_RISK_RATIO_SQL = f"""WITH {CLEAN_CTE},
@@ -248,7 +252,7 @@ FROM a"""
 
 def fraud_by_hour_and_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud volume and rate per hour crossed with location."""
-    return R.fraud_by_hour_and_location(inputs.cleaned(spark, data_dir))
+    return R.fraud_by_hour_and_location(inputs.cleaned(spark, data_dir, "transaction_date", "location", "is_fraud"))
 
 
 FRAUD_BY_HOUR_AND_LOCATION_SQL = f"""WITH {CLEAN_CTE}
@@ -274,7 +278,9 @@ FROM (
 
 def alert_outcome_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current alert outcomes per merchant category, with fraud labels."""
-    return R.alert_outcome_by_category(inputs.cleaned(spark, data_dir), inputs.fraud_alerts(spark, data_dir))
+    return R.alert_outcome_by_category(
+        inputs.cleaned(spark, data_dir, "merchant_category", "amount", "is_fraud"), inputs.fraud_alerts(spark, data_dir)
+    )
 
 
 ALERT_OUTCOME_BY_CATEGORY_SQL = f"""WITH {CLEAN_CTE},
@@ -340,7 +346,9 @@ WHERE NOT EXISTS (SELECT 1 FROM payments p WHERE p.transaction_id = a.transactio
 
 def payments_without_cardholder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paying card holders without a cardholders row, with their volume."""
-    return R.payments_without_cardholder(inputs.cleaned(spark, data_dir), inputs.cardholders(spark, data_dir))
+    return R.payments_without_cardholder(
+        inputs.cleaned(spark, data_dir, "customer_id", "amount", "is_fraud"), inputs.cardholders(spark, data_dir)
+    )
 
 
 PAYMENTS_WITHOUT_CARDHOLDER_SQL = f"""WITH {CLEAN_CTE}
@@ -352,7 +360,7 @@ GROUP BY customer_id"""
 
 def customer_velocity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card holder, the busiest clock hour and day by payment count."""
-    return R.customer_velocity_profile(inputs.cleaned(spark, data_dir))
+    return R.customer_velocity_profile(inputs.cleaned(spark, data_dir, "customer_id", "transaction_date"))
 
 
 CUSTOMER_VELOCITY_PROFILE_SQL = f"""WITH {CLEAN_CTE},
@@ -365,7 +373,9 @@ FROM d GROUP BY customer_id"""
 
 def merchant_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly fraud rate per merchant category with its week-on-week change."""
-    return R.merchant_category_drift(inputs.cleaned(spark, data_dir))
+    return R.merchant_category_drift(
+        inputs.cleaned(spark, data_dir, "merchant_category", "transaction_date", "is_fraud")
+    )
 
 
 MERCHANT_CATEGORY_DRIFT_SQL = f"""WITH {CLEAN_CTE},

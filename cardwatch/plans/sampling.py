@@ -60,7 +60,7 @@ def _n(t: DataFrame) -> int:
 
 def pick_high_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fixed-size random draw from the largest payments."""
-    t = inputs.cleaned(spark, data_dir)
+    t = inputs.cleaned(spark, data_dir, "customer_id", "amount").checkpoint()
     return t.filter(L.high_amount_flag(t, _n(t))).select("transaction_id", "customer_id", "amount")
 
 
@@ -71,7 +71,7 @@ SELECT transaction_id, customer_id, amount FROM high"""
 def pick_rapid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fixed-size random draw from payments within ten minutes of the
     holder's previous payment."""
-    tg = with_previous(inputs.cleaned(spark, data_dir)).checkpoint()
+    tg = with_previous(inputs.cleaned(spark, data_dir, "customer_id", "transaction_date")).checkpoint()
     return tg.filter(L.rapid_flag(tg, _n(tg))).select("transaction_id", "customer_id", "minutes_since_last")
 
 
@@ -81,7 +81,7 @@ SELECT transaction_id, customer_id, gap_micros / 60000000.0 AS minutes_since_las
 
 def pick_odd_hour_international(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fixed-size random draw from international payments before 6 a.m."""
-    t = inputs.cleaned(spark, data_dir)
+    t = inputs.cleaned(spark, data_dir, "customer_id", "transaction_date", "location").checkpoint()
     return t.filter(L.intl_flag(t, _n(t))).select("transaction_id", "customer_id", "transaction_date")
 
 
@@ -129,7 +129,7 @@ LEFT JOIN fill f ON t.transaction_id = f.transaction_id"""
 
 def exact_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact, repeatable 1% simple random sample of payments."""
-    return L.exact_sample(inputs.cleaned(spark, data_dir)).select(
+    return L.exact_sample(inputs.cleaned(spark, data_dir, "customer_id", "transaction_date", "amount", "is_fraud")).select(
         "transaction_id", "customer_id", "transaction_date", "amount", "is_fraud"
     )
 
@@ -142,7 +142,7 @@ SELECT transaction_id, customer_id, transaction_date, amount, is_fraud FROM (
 
 def largest_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest 1% of payments by amount, ranked 1..n."""
-    t = inputs.cleaned(spark, data_dir)
+    t = inputs.cleaned(spark, data_dir, "customer_id", "amount").checkpoint()
     n = _n(t) // 100
     top = t.filter(L.largest_condition(t, n))
     return rank_rows(top, -F.col("amount"), "transaction_id", "amount_rank").select(

@@ -56,3 +56,17 @@ def test_top_fifty_is_a_partial_top_k(spark, sf0001):
     plan = _plan(reports.high_value_suspicious_transactions(spark, sf0001))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "unread"),
+    [
+        (reports.fraud_overview, ["merchant_category", "location", "device_type"]),
+        (reports.customer_velocity_profile, ["amount", "merchant_category", "location", "device_type", "is_fraud"]),
+        (preparation.assign_weighted_category, ["customer_id", "transaction_date", "amount", "device_type", "is_fraud"]),
+    ],
+)
+def test_repeats_are_removed_on_the_needed_columns_only(spark, sf0001, job, unread):
+    scans = [line for line in _plan(job(spark, sf0001)).splitlines() if "FileScan parquet" in line]
+    assert scans
+    assert not [c for scan in scans for c in unread if f"{c}#" in scan]
