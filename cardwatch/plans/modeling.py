@@ -18,6 +18,7 @@ from cardwatch.operators.enrich import calendar_features, customer_baseline, ris
 from cardwatch.operators.cleaning import clean_payments, dedupe_payments
 from cardwatch.plans import inputs
 from cardwatch.plans.sql_parts import FEATURE_NAMES, FEATURES_CTE, SPLIT_CTE, pct, r2
+from cardwatch.schemas import TRANSACTION_COLUMNS
 from cardwatch.sources import sinks
 from cardwatch.sources.workspace import output_path
 
@@ -328,13 +329,13 @@ def _scored_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest predictions for every test-side payment; writes the
-    ml_predictions table (id, prediction, probability, correctness)."""
+    forest_predictions table (id, prediction, probability, correctness)."""
     scored = (
         _scored_test(spark, data_dir)
         .select("transaction_id", "is_fraud", "fraud_prediction", "fraud_probability", "prediction_correct")
         .checkpoint()
     )
-    sinks.write_table(E.prediction_rows(scored), output_path(spark, data_dir, "ml_predictions"))
+    sinks.write_table(E.prediction_rows(scored), output_path(spark, data_dir, "forest_predictions"))
     return scored
 
 
@@ -345,19 +346,37 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return imp
 
 
+def export_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's test-side predictions with all transaction and feature
+    columns, written as CSV and read back, so that dashboards can slice model
+    errors by customer, time, category, location and device. Baselines, codes
+    and the percentile come from all payments; nulls stay null."""
+    tx = _prepared(spark, data_dir)
+    derived = [
+        "merchant_category_encoded", "location_encoded", "device_type_encoded",
+        "is_night", "is_business_hours", "amount_zscore", "is_high_amount",
+    ]
+    rows = model_features(spark, data_dir, tx).filter(_test_side(spark, data_dir, tx))
+    scored = _scored_test(spark, data_dir).select(
+        "transaction_id", "fraud_prediction", "fraud_probability", "prediction_correct"
+    )
+    wide = rows.select(*TRANSACTION_COLUMNS, *derived).join(scored, "transaction_id")
+    path = output_path(spark, data_dir, "exports", "test_predictions_forest_csv")
+    sinks.export_csv(wide, path)
+    return sinks.read_csv(spark, path, wide.schema)
+
+
 def train_and_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw payments to a trained forest: fit, score the test side, write
     predictions and metrics, export predictions, importances and metrics."""
     scored = score_transactions(spark, data_dir)
     tx = inputs.cleaned(spark, data_dir, "is_fraud")
     metrics = E.model_metrics(tx, scored)
-    path = output_path(spark, data_dir, "model_metrics")
+    path = output_path(spark, data_dir, "forest_metrics")
     sinks.write_table(metrics, path)
     stored = sinks.read_table(spark, path)
-    sinks.export_csv(stored, output_path(spark, data_dir, "exports", "model_metrics_csv"))
-    sinks.export_csv(
-        _scored_test(spark, data_dir), output_path(spark, data_dir, "exports", "test_predictions_forest_csv")
-    )
+    sinks.export_csv(stored, output_path(spark, data_dir, "exports", "forest_metrics_csv"))
+    export_test_predictions(spark, data_dir)
     feature_importance(spark, data_dir)
     return stored
 

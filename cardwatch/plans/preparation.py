@@ -31,7 +31,7 @@ def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_table(enrich.prepare(payments), table)
     sinks.write_table(cleaning.rejected(payments), output_path(spark, data_dir, "quarantine", "payments"))
     stored = sinks.read_table(spark, table, schemas.TRANSACTIONS)
-    sinks.export_csv(stored, output_path(spark, data_dir, "exports", "transactions_csv"))
+    sinks.export_csv(stored, output_path(spark, data_dir, "exports", "prepared_transactions_csv"))
     return stored
 
 
@@ -41,7 +41,7 @@ PREPARE_TRANSACTIONS_SQL = f"WITH {SCORED_CTE} SELECT * FROM tx"
 def validate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that lack their customer or time, each transaction once, with
     the reason; written to the quarantine table."""
-    path = output_path(spark, data_dir, "quarantine", "payments")
+    path = output_path(spark, data_dir, "quarantine", "validation")
     sinks.write_table(cleaning.rejected(inputs.payments(spark, data_dir)), path)
     return sinks.read_table(spark, path)
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import evaluation
-from cardwatch.plans import modeling
+from cardwatch.plans import inputs, modeling, preparation
+from cardwatch.schemas import TRANSACTION_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,18 @@ def test_leakage_free_forest(spark, sf001):
     assert out.count() == test_ids.count()
     assert out.join(test_ids, "transaction_id", "left_anti").count() == 0
     assert evaluation.roc_auc(out).first()[0] >= 0.6
+
+
+def test_wide_export_holds_the_prepared_columns(spark, sf0001):
+    out = modeling.export_test_predictions(spark, sf0001)
+    assert len(out.columns) == 25
+    assert out.select("transaction_id").exceptAll(
+        modeling.stratified_split(spark, sf0001).filter("split = 'test'").select("transaction_id")
+    ).isEmpty()
+    exact = [c for c in TRANSACTION_COLUMNS if c not in ("avg_amount", "std_amount")]
+    assert out.select(exact).exceptAll(inputs.transactions(spark, sf0001).select(exact)).isEmpty()
+    flags = preparation.high_amount_flag(spark, sf0001)
+    assert out.select("transaction_id", "is_high_amount").exceptAll(flags).isEmpty()
+    modeling.prediction_table(spark, sf0001)
+    modeling.score_transactions(spark, sf0001)
+    assert out.count() == modeling.stratified_split(spark, sf0001).filter("split = 'test'").count()
