@@ -54,6 +54,31 @@ def customer_stats(df: DataFrame, key: str = "customer_id", value: str = "amount
     )
 
 
+def attach_per_customer(
+    df: DataFrame,
+    per_customer: DataFrame,
+    hot_key_rows: int = HOT_KEY_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Join ``per_customer`` (one row per customer of ``df``, with the number
+    of their rows in ``_rows``) to every row of ``df``.
+
+    Hot customers (more than ``hot_key_rows`` rows and more than
+    1/``max_hot_keys`` of the table, so fewer than ``max_hot_keys`` of them)
+    take a broadcast join: their rows never move. All other rows take an
+    ordinary join, in which no key holds more than ``hot_key_rows`` rows; AQE
+    still broadcasts that side when it is measured small."""
+    key = "customer_id"
+    total = per_customer.agg(F.sum("_rows").alias("_total"))
+    threshold = F.greatest(F.col("_total") / F.lit(float(max_hot_keys)), F.lit(float(hot_key_rows)))
+    hot = per_customer.crossJoin(F.broadcast(total)).filter(F.col("_rows") > threshold).drop("_rows", "_total")  # one row
+    cold = per_customer.drop("_rows")
+    # Fewer than max_hot_keys rows: each has more than total/max_hot_keys rows.
+    hot_rows = df.join(F.broadcast(hot), key, "inner")
+    cold_rows = df.join(F.broadcast(hot.select(key)), key, "left_anti").join(cold, key, "left")
+    return hot_rows.unionByName(cold_rows)
+
+
 def customer_baseline(
     df: DataFrame,
     hot_key_rows: int = HOT_KEY_ROWS,
@@ -63,49 +88,42 @@ def customer_baseline(
     whole history (earlier and later rows alike).
 
     Aggregate-then-join instead of a window, which would put a hot
-    customer's rows in one task. Hot customers (more than ``hot_key_rows``
-    rows and more than 1/``max_hot_keys`` of the table, so fewer than
-    ``max_hot_keys`` of them) get their baseline by a broadcast join: their
-    rows never move. All other rows take an ordinary join, in which no key
-    holds more than ``hot_key_rows`` rows; AQE still broadcasts that side
-    when it is measured small."""
-    key = "customer_id"
-    counted = df.groupBy(key).agg(
+    customer's rows in one task."""
+    counted = df.groupBy("customer_id").agg(
         F.avg("amount").alias("avg_amount"),
         F.stddev_samp("amount").alias("std_amount"),
         F.count("amount").alias("transaction_count"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    total = counted.agg(F.sum("_rows").alias("_total"))
-    threshold = F.greatest(F.col("_total") / F.lit(float(max_hot_keys)), F.lit(float(hot_key_rows)))
-    hot = counted.crossJoin(F.broadcast(total)).filter(F.col("_rows") > threshold).drop("_rows", "_total")  # one row
-    cold = counted.drop("_rows")
-    # Fewer than max_hot_keys rows: each has more than total/max_hot_keys rows.
-    hot_rows = df.join(F.broadcast(hot), key, "inner")
-    cold_rows = df.join(F.broadcast(hot.select(key)), key, "left_anti").join(cold, key, "left")
-    return hot_rows.unionByName(cold_rows).withColumn(
+    return attach_per_customer(df, counted, hot_key_rows, max_hot_keys).withColumn(
         "transaction_count", F.coalesce(F.col("transaction_count"), F.lit(0).cast("long"))
     )
 
 
-def risk_score_column(
+def risk_rules(
     amount: str = "amount",
     avg: str = "avg_amount",
     std: str = "std_amount",
     location: str = "location",
     hour: str = "hour",
     is_weekend: str = "is_weekend",
-) -> Column:
-    """Sum of the five rule points; a rule whose input is NULL adds 0, so the
-    score is never NULL and lies in 0..100."""
+) -> dict[str, tuple[Column, int]]:
+    """The five risk rules by name: when each fires, and its points."""
     a = F.col(amount)
-    return (
-        points(a > F.col(avg) + F.lit(2.0) * F.col(std), OUTLIER_POINTS)
-        + points(is_international(location), INTERNATIONAL_POINTS)
-        + points(F.col(hour) < NIGHT_BEFORE_HOUR, NIGHT_POINTS)
-        + points(a > F.lit(LARGE_AMOUNT), LARGE_AMOUNT_POINTS)
-        + points(F.col(is_weekend) == 1, WEEKEND_POINTS)
-    ).cast("int")
+    return {
+        "amount_outlier": (a > F.col(avg) + F.lit(2.0) * F.col(std), OUTLIER_POINTS),
+        "international": (is_international(location), INTERNATIONAL_POINTS),
+        "night": (F.col(hour) < NIGHT_BEFORE_HOUR, NIGHT_POINTS),
+        "large_amount": (a > F.lit(LARGE_AMOUNT), LARGE_AMOUNT_POINTS),
+        "weekend": (F.col(is_weekend) == 1, WEEKEND_POINTS),
+    }
+
+
+def risk_score_column(**columns: str) -> Column:
+    """Sum of the five rule points; a rule whose input is NULL adds 0, so the
+    score is never NULL and lies in 0..100. ``columns`` as in ``risk_rules``."""
+    first, *rest = [points(fires, value) for fires, value in risk_rules(**columns).values()]
+    return sum(rest, first).cast("int")
 
 
 def score(df: DataFrame) -> DataFrame:

@@ -42,6 +42,31 @@ FRAUD_ALERTS = T.StructType(
     ]
 )
 
+MERCHANTS = T.StructType(
+    [
+        T.StructField("merchant_id", T.LongType()),
+        T.StructField("merchant_name", T.StringType()),
+        T.StructField("merchant_category", T.StringType()),
+    ]
+)
+
+PAYMENT_MERCHANTS = T.StructType(
+    [
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("merchant_id", T.LongType()),
+    ]
+)
+
+ALERT_REVIEWS = T.StructType(
+    [
+        T.StructField("review_id", T.LongType()),
+        T.StructField("alert_id", T.LongType()),
+        T.StructField("review_date", T.TimestampNTZType()),
+        T.StructField("decision", T.StringType()),
+        T.StructField("reviewed_by", T.StringType()),
+    ]
+)
+
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields]
 
 # Column order of the prepared transactions table.

@@ -1,4 +1,4 @@
-"""Readers for the three raw tables, always with a declared schema."""
+"""Readers for the raw tables, always with a declared schema."""
 
 from __future__ import annotations
 
@@ -33,3 +33,15 @@ def read_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fraud_alerts", schemas.FRAUD_ALERTS)
+
+
+def read_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "merchants", schemas.MERCHANTS)
+
+
+def read_payment_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "payment_merchants", schemas.PAYMENT_MERCHANTS)
+
+
+def read_alert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "alert_reviews", schemas.ALERT_REVIEWS)

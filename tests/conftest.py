@@ -52,7 +52,7 @@ def odd() -> str:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in ("payments", "cardholders", "fraud_alerts"):
+    for name in ("payments", "cardholders", "fraud_alerts", "merchants", "payment_merchants", "alert_reviews"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 
