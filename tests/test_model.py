@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import evaluation
+from cardwatch.operators import evaluation, model
 from cardwatch.plans import inputs, modeling, preparation
 from cardwatch.schemas import TRANSACTION_COLUMNS
 
@@ -23,6 +23,12 @@ def test_tree_summary(spark, sf001):
     assert all(t["node_count"] >= 1 for t in trees)
 
 
+def test_every_leaf_holds_ten_rows(spark, sf001):
+    forest = modeling.fitted_forest(spark, sf001)
+    train = modeling.model_rows(spark, sf001).filter("split = 'train'")
+    assert model.smallest_leaf(forest, train) >= 10
+
+
 def test_scores_are_probabilities_with_quality(scored, spark, sf001):
     split = modeling.stratified_split(spark, sf001).filter("split = 'test'")
     assert scored.count() == split.count()
