@@ -5,7 +5,8 @@ over time and weight, split into weight ranges that double in width; a text
 that holds the shingle w times sees the points below weight w. Every point
 falls into one of the signature's registers, which keeps the earliest. Two
 texts agree in a register with probability equal to their weighted Jaccard
-similarity. Texts that agree in a band of registers are compared exactly.
+similarity. Texts that agree in a band of registers are compared exactly,
+until no two of them that are not yet joined are left uncompared.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from cardwatch.llm.words import TextSlice, over_texts, scramble, slices
 
 SHINGLE = 5
 BANDS, ROWS = 20, 5
+#: Up to so many texts are compared all with all in one go.
+BLOCK = 256
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -97,6 +100,30 @@ def similarities(a: TextSlice, b: TextSlice) -> np.ndarray:
     return shared / np.maximum(total - shared, 1)
 
 
+def all_similarities(texts: pa.Array) -> np.ndarray:
+    """Exact weighted Jaccard similarity of each text with each other."""
+    n, found = len(texts), []
+    for low, _, part in slices(texts):
+        text, key, count = shingles(part)
+        item = np.repeat(np.arange(len(key)), count)
+        nth = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+        found.append((text[item] + low, scramble(key[item] + nth.astype(np.uint64) * _ODD[2])))
+    text, item = (np.concatenate(x) for x in zip(*found, strict=True))
+    size = np.bincount(text, minlength=n)
+    _, column, texts_with = np.unique(item, return_inverse=True, return_counts=True)
+    common = texts_with > 1
+    text, column = text[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column)
+    text, column = text[order], column[order]
+    shared, width = np.zeros((n, n)), 1 << 13
+    for low in range(0, int(common.sum()), width):
+        at = slice(*np.searchsorted(column, [low, low + width]))
+        holds = np.zeros((n, width), np.float32)
+        holds[text[at], column[at] - low] = 1
+        shared += holds @ holds.T
+    return shared / np.maximum(size[:, None] + size - shared, 1)
+
+
 def _verified(pairs: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b, text_a, text_b) that are similar enough, without the texts."""
 
@@ -138,44 +165,94 @@ def _content(text: str = "text"):
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
 
 
-def near_copy_roots(docs: DataFrame, least: float = 0.8, rounds: int = 3) -> DataFrame:
+def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` (bucket, content) of the buckets that hold texts of several
+    classes, with the bucket's size ``n``, the size ``most`` of its largest
+    class, and whether the text is ``outside`` that class."""
+    rooted = members.join(roots, "content", "left").select("bucket", "content", F.coalesce("root", "content").alias("root"))
+    crowds = (
+        rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+        .groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("top"))
+        .where("top.n < n").select("bucket", "n", F.col("top.n").alias("most"), F.col("top.root").alias("main"))
+    )
+    return stored(rooted.join(crowds, "bucket").select("bucket", "content", "n", "most", (F.col("root") != F.col("main")).alias("outside")), "apart")
+
+
+def _exhausted(apart: DataFrame, candidates: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) from comparing all texts of each bucket that are still apart.
+
+    A large bucket is dealt into blocks, and every two blocks meet in a group of
+    their own, except for two blocks of the largest class, which is joined."""
+    inner, outer = F.ceil(F.col("most") / BLOCK), F.ceil((F.col("n") - F.col("most")) / BLOCK)
+    draw = F.xxhash64("content", "bucket")
+    block = F.when(F.col("n") <= BLOCK, 0).when(F.col("outside"), inner + F.pmod(draw, outer)).otherwise(F.pmod(draw, inner))
+    others = F.when(F.col("n") <= BLOCK, F.array(F.lit(0).cast("long"))).otherwise(
+        F.sequence(F.when(F.col("outside"), F.lit(0).cast("long")).otherwise(inner), inner + outer - 1)
+    )
+    met = (
+        apart.select("bucket", "content", "n", block.cast("long").alias("block"), F.explode(others).alias("other"))
+        .where(f"block != other OR n <= {BLOCK}")
+        .select("bucket", "content", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .join(candidates, "content")
+    )
+
+    def run(group: pa.Table) -> pa.Table:
+        content = group.column("content").combine_chunks()
+        alike = all_similarities(group.column("text").combine_chunks()) >= least
+        np.fill_diagonal(alike, True)
+        first, before = np.arange(len(content)), None
+        while before is None or (first != before).any():
+            before, first = first, np.where(alike, first, len(content)).min(1)
+        linked = np.flatnonzero(first != np.arange(len(content)))
+        return pa.table({"a": content.take(pa.array(first[linked])), "b": content.take(pa.array(linked))})
+
+    return met.groupBy("bucket", "low", "high").applyInArrow(run, "a binary, b binary")
+
+
+def near_copy_roots(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """(content, root) of all texts that have a near copy with another text.
 
     Equal texts share one content key and are compared once. In each bucket of
-    equal bands, every text is compared with one centre, so a bucket costs as
-    many comparisons as it has members. Further rounds draw new centres, one for
-    each bucket, for the texts that are still apart; two similar texts share
-    about a third of their buckets, so each round gives them several chances."""
+    equal bands, every text is first compared with one centre: the text that
+    meets the most others in its buckets, which is the original where many
+    edited copies resemble it but not each other. That joins most of a large
+    class at the cost of one comparison per member. It is repeated with new
+    centres while large buckets remain and it joins a good part of them. What
+    is then still apart is compared all with all."""
     texts = docs.select(_content().alias("content"), F.coalesce("text", F.lit("")).alias("text"))
     bands = over_texts(texts, ["content"], "bands array<long>", _band_keys)
     members = stored(
         bands.select("content", F.explode("bands").alias("bucket")).groupBy("bucket", "content").agg(F.lit(1).alias("one")).select("bucket", "content"),
         "bucket-members",
     )
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "shared-buckets")
     involved = members.select("content").distinct()
     candidates = stored(
         texts.join(involved, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")), "candidate-texts"
     )
-    links, roots = None, members.select("content", F.col("content").alias("root")).limit(0)
-    for number in range(rounds):
-        drawn = F.xxhash64("content", F.lit(number), *([F.col("bucket")] if number else []))
-        centres = members.groupBy("bucket").agg(F.min_by("content", drawn).alias("centre"))
-        pairs = (
-            members.join(centres, "bucket").where("content != centre")
-            .select(F.least("content", "centre").alias("a"), F.greatest("content", "centre").alias("b")).distinct()
-        )
-        if number:
+    text = lambda side: candidates.select(F.col("content").alias(side), F.col("text").alias(f"text_{side}"))
+    joined = lambda: roots.where("root != content").select(F.col("root").alias("a"), F.col("content").alias("b"))
+    roots, outside = None, None
+    while True:
+        met = members.groupBy("content").agg(F.sum("n").alias("met"))
+        centres = members.join(met, "content").groupBy("bucket").agg(F.max(F.struct("met", "content"))["content"].alias("centre"))
+        others = stored(members.join(centres, "bucket").where("content != centre").select("bucket", "content", "centre"), "centres")
+        pairs = others.select(F.least("content", "centre").alias("a"), F.greatest("content", "centre").alias("b")).distinct()
+        if roots is not None:
             known = lambda side: roots.select(F.col("content").alias(side), F.col("root").alias(f"root_{side}"))
-            pairs = pairs.join(known("a"), "a", "left").join(known("b"), "b", "left").where("NOT coalesce(root_a, a) <=> coalesce(root_b, b)")
-        text = lambda side: candidates.select(F.col("content").alias(side), F.col("text").alias(f"text_{side}"))
+            pairs = pairs.join(known("a"), "a", "left").join(known("b"), "b", "left").where("coalesce(root_a, a) != coalesce(root_b, b)")
         found = stored(_verified(pairs.select("a", "b").join(text("a"), "a").join(text("b"), "b"), least), "near-copies")
-        if found.isEmpty():
+        roots = components(found if roots is None else joined().union(found))
+        members = _still_apart(others.select("bucket", "content"), roots)
+        largest, left = members.agg(F.max("n"), F.count_if("outside")).first()
+        if not left:
+            return roots
+        if largest <= BLOCK or (outside is not None and left > 0.8 * outside):
             break
-        links = found if links is None else links.union(found)
-        roots = components(links)
-    return roots
+        outside = left
+    rest = stored(_exhausted(members, candidates, least), "near-copies")
+    return roots if rest.isEmpty() else components(joined().union(rest))
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
