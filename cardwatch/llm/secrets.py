@@ -18,13 +18,24 @@ from pyspark.sql import functions as F
 from cardwatch.llm.tables import read_documents, run_folder
 from cardwatch.llm.words import fresh_name
 
+_BETWEEN = r"""(?:[\x20\x09-\x0D"'>|*+,;]|\\++[nrt])*+"""
+#: A private key from its BEGIN to its END marker. Where the END is missing, to
+#: the last piece of the key: the long runs of its letters, however they are
+#: broken up, quoted or escaped, and a shorter last run on a line of its own.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BETWEEN}(?:Proc-Type|DEK-Info):\x20*+[^\x20\x09-\x0D\\]++)*+"
+    rf"(?:(?:{_BETWEEN}[A-Za-z0-9+/=\\]{{24,}}+)++(?:\r?\n[\x20\t]*+[A-Za-z0-9+/=]++(?=[\x20\t\r]*+(?:\n|\Z)))?+)?+)"
+)
+
 #: Kind: (version, pattern, group to measure, its least length). The first
 #: three are the base rules. Raise a rule's version when its pattern changes.
 RULES = {
     "assign": (1, r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": (1, r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (1, r"[0-9a-f]+", 0, 16),
-    "pem": (1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    "pem": (2, _PRIVATE_KEY, 0, 1),
 }
 BASE_KINDS = ("assign", "access", "hex")
 #: What a text must contain for a rule to find anything; spares most texts the full pattern.
