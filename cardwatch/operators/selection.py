@@ -5,7 +5,9 @@ move every candidate row into a single task, which fails once ``n`` is a share
 of a large table (a 1% sample, a 30% test side, the largest 5% of amounts).
 Here the k-th row of an order is found by histogram refinement instead:
 
-* approximate quantiles of the candidate values give bucket edges;
+* approximate quantiles of the candidate values give bucket edges, and every
+  edge value gets a bucket of its own, so that a value held by many rows never
+  shares a bucket with others and every other bucket holds a small share;
 * one aggregation counts rows per bucket (a few thousand numbers reach the
   Spark driver);
 * the bucket holding rank k becomes the new candidate range, until it holds
@@ -21,6 +23,7 @@ with no shuffle and no broadcast of the chosen rows.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -44,6 +47,20 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _edges(values: DataFrame, buckets: int) -> list[float]:
+    """Ascending bucket edges for column ``_v``: every approximate quantile q
+    and the next double above it, so [q, next) holds q alone and the buckets
+    between hold about 1/``buckets`` of the rows."""
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = set(values.approxQuantile("_v", probs, 1.0 / (4 * buckets)))
+    return sorted(cuts | {math.nextafter(q, math.inf) for q in cuts if q < sys.float_info.max})
+
+
+def _value(value: str | Column) -> Column:
+    """The ordered value as a double; adding zero makes -0.0 and 0.0 the same."""
+    return _as_col(value).cast("double") + F.lit(0.0)
+
+
 def _bucket_counts(sub: DataFrame, edges: list[float]) -> list[tuple[int, int, float, float]]:
     splits = [-math.inf, *edges, math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(sub)
@@ -94,8 +111,7 @@ def _kth_many(
         return _rank_small(sub, needs)
     if depth >= _MAX_DEPTH:
         raise RuntimeError(f"{n_in} rows could not be told apart after {depth} refinements; are the tie values unique?")
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = sorted(set(sub.approxQuantile("_v", probs, 1.0 / (4 * buckets))))
+    edges = _edges(sub, buckets)
     hist = _bucket_counts(sub, edges)
     splits = [-math.inf, *edges, math.inf]
     out: dict[int, tuple[float, int]] = {}
@@ -113,8 +129,9 @@ def _kth_many(
                 got = _kth_many(same, local, n, max_ranked_rows, buckets, depth=depth + 1)
                 got = {k: (vmin, t) for k, (_, t) in got.items()}
             else:
-                b_lo = None if math.isinf(splits[b]) else splits[b]
-                b_hi = None if math.isinf(splits[b + 1]) else splits[b + 1]
+                # The outer buckets have no edge of their own and keep the range's.
+                b_lo = lo if math.isinf(splits[b]) else splits[b]
+                b_hi = hi if math.isinf(splits[b + 1]) else splits[b + 1]
                 got = _kth_many(cand, local, n, max_ranked_rows, buckets, b_lo, b_hi, depth + 1)
             out.update({k + before: v for k, v in got.items()})
         before += n
@@ -122,9 +139,7 @@ def _kth_many(
 
 
 def _candidates(df: DataFrame, value: str | Column, tie: str) -> DataFrame:
-    return df.select(_as_col(value).cast("double").alias("_v"), F.col(tie).alias("_t")).filter(
-        F.col("_v").isNotNull()
-    )
+    return df.select(_value(value).alias("_v"), F.col(tie).alias("_t")).filter(F.col("_v").isNotNull())
 
 
 def kth_rows(
@@ -218,14 +233,13 @@ def rank_rows(
     broadcast). A range that holds a single value repeated on more rows than
     one task should rank is ordered by ``tie`` alone, so it is ranked by a
     recursive call on ``tie`` (unique, so the recursion ends)."""
-    v = _as_col(value).cast("double")
+    v = _value(value)
     keyed = df.withColumn("_v", v)
     count = keyed.count()
     if count <= max_ranked_rows:
         return keyed.withColumn(name, F.row_number().over(Window.orderBy("_v", tie)).cast("long")).drop("_v")
     n_buckets = max(2, math.ceil(4 * count / max_ranked_rows))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = sorted(set(keyed.approxQuantile("_v", probs, 1.0 / (4 * n_buckets))))
+    edges = _edges(keyed, n_buckets)
     splits = [-math.inf, *edges, math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(keyed)
     sizes = _bucket_counts(keyed, edges)

@@ -49,6 +49,35 @@ def test_kth_rows_refined(table, k):
     assert got[k] == order[k - 1]
 
 
+def test_kth_rows_every_rank(spark):
+    rng = random.Random(3)
+    rows = [(i, 10.0 if i % 5 else round(rng.uniform(-20, 40), 1)) for i in range(1, 301)]
+    rows += [(1000 + i, -0.0 if i % 2 else 0.0) for i in range(60)]
+    frame = spark.createDataFrame(rows, "id long, v double").repartition(3)
+    order = sorted((v, i) for i, v in rows)
+    count, got = S.kth_rows(frame, "v", "id", range(1, len(rows) + 1), max_ranked_rows=40, buckets=5)
+    assert got == {k: order[k - 1] for k in range(1, count + 1)} and count == len(rows)
+
+
+def test_kth_rows_frequent_values_beside_rare_ones(spark):
+    # Almost every row holds one of two neighbouring prices; the rare ones lie between and around them.
+    rows = [(i, 9.99 if i % 2 else 10.01) for i in range(1, 4001)]
+    rows += [(5000, 10.0), (5001, 9.98), (5002, 10.02), (5003, 1e9), (5004, -1e9)]
+    frame = spark.createDataFrame(rows, "id long, v double").repartition(5)
+    order = sorted((v, i) for i, v in rows)
+    ks = [1, 2, 3, 2002, 2003, 2004, 4003, 4004, 4005]
+    assert S.kth_rows(frame, "v", "id", ks, max_ranked_rows=10, buckets=4)[1] == {k: order[k - 1] for k in ks}
+
+
+def test_percentiles_of_a_large_table_with_one_common_price(spark):
+    # 3 million rows, 60% of them at one price, with the limits used in production.
+    frame = spark.range(3_000_000).selectExpr(
+        "id AS transaction_id", "CASE WHEN id % 10 < 6 THEN 20.0D ELSE (id % 10 - 6) * 10 + id / 1e6 END AS amount"
+    )
+    # 600,000 rows lie below 20, then come 1.8 million at 20, so the median is 20.
+    assert S.exact_percentiles(frame, "amount", [0.5], tie="transaction_id") == [20.0]
+
+
 def test_first_rows_condition_matches_sort(table):
     order = brute(table, desc=True)
     cond = S.first_rows_condition(table, -F.col("v"), "id", 1800, max_ranked_rows=64)
