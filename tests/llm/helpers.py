@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import cache
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string, spans string"
 
@@ -16,9 +17,13 @@ def documents(spark, texts, lang=None, source=None):
     return spark.createDataFrame(rows, DOCUMENTS)
 
 
+@cache
+def _words(n: int) -> list[str]:
+    return ["".join(random.Random(k).choices("aeioulnrst", k=3 + k % 6)) for k in range(n)]
+
+
 def prose(seed: int, n: int, vocabulary: int = 500) -> str:
-    draw = random.Random(seed)
-    words = ["".join(random.Random(k).choices("aeioulnrst", k=3 + k % 6)) for k in range(vocabulary)]
+    draw, words = random.Random(seed), _words(vocabulary)
     return " ".join(draw.choice(words) for _ in range(n))
 
 
