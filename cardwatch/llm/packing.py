@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardwatch.llm.numbering import numbered
-from cardwatch.llm.tables import read_documents
+from cardwatch.llm.tables import read_documents, stored
 from cardwatch.llm.words import TextSlice, fresh_name, slices
 
 LONGEST = 1024
@@ -156,7 +156,9 @@ def bucketed(pieces: DataFrame, order: list[str]) -> DataFrame:
     length has a range of ids of its own, then by ``order``. Each piece is a
     sequence, so its ``offset`` there is 0."""
     down = fresh_name(pieces.columns, "down")
-    placed = numbered(pieces.withColumn(down, -F.col("length")), [down, *order], name="sequence_id")
+    # Stored first: ordering samples its input, which would tokenise every text twice.
+    rows = stored(pieces.withColumn(down, -F.col("length")), "token-pieces")
+    placed = numbered(rows, [down, *order], name="sequence_id")
     return placed.withColumn("offset", F.lit(0).cast("long")).drop(down)
 
 
