@@ -80,12 +80,14 @@ def model_features(tx: DataFrame, codes=None, cutoff=None, cutoff_known: bool =
     return high_amount_flag(out, cutoff)
 
 
-def feature_matrix(features: DataFrame) -> DataFrame:
-    """The fifteen features as doubles, NULL filled with 0, then the label."""
+def feature_matrix(features: DataFrame, *others: str) -> DataFrame:
+    """The fifteen features as doubles, NULL filled with 0, then the label
+    and any ``others`` named."""
     return features.select(
         "transaction_id",
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURE_COLUMNS],
         "is_fraud",
+        *others,
     )
 
 

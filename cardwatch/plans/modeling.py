@@ -102,17 +102,17 @@ def _test_side(spark: SparkSession, data_dir: str, tx: DataFrame | None = None):
     return X.test_side_condition(inputs.cleaned(spark, data_dir, "is_fraud") if tx is None else tx)
 
 
-def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows with their split; the split cuts are found on the
-    (id, label) columns and applied as a condition, with no join."""
+def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared transactions with the derived model columns and their split;
+    the split cuts are found on the (id, label) columns and applied as a
+    condition, with no join."""
     tx = _prepared(spark, data_dir)
-    fm = X.feature_matrix(model_features(spark, data_dir, tx))
-    return fm.withColumn("split", X.split_column(_test_side(spark, data_dir, tx)))
+    return model_features(spark, data_dir, tx).withColumn("split", X.split_column(_test_side(spark, data_dir, tx)))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features centred and scaled with training-side statistics only."""
-    rows = _split_features(spark, data_dir)
+    rows = X.feature_matrix(_split_rows(spark, data_dir), "split")
     stats = X.scaling_stats(rows.filter(F.col("split") == "train"))
     return X.standardized_long(rows, stats)
 
@@ -291,16 +291,21 @@ def _payments_version(spark: SparkSession, data_dir: str) -> tuple:
     return (spark.sparkContext.applicationId, data_dir, *seen)
 
 
-def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows with their split, built once per session and data folder
-    and checkpointed, so that fitting, scoring and exports read them instead
-    of rebuilding features, percentile and split each time."""
+def transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared transactions with derived model columns and split, built once
+    per session and data folder and checkpointed, so that fitting, scoring and
+    exports read them instead of rebuilding baselines, percentile and split."""
     key = _payments_version(spark, data_dir)
     if key not in _ROWS:
-        _ROWS[key] = _split_features(spark, data_dir).checkpoint()
+        _ROWS[key] = _split_rows(spark, data_dir).checkpoint()
     return _ROWS[key]
 
 
+def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows with their split."""
+    return X.feature_matrix(transaction_rows(spark, data_dir), "split")
+
+
 def _training_rows(rows: DataFrame) -> DataFrame:
     train = rows.filter(F.col("split") == "train")
     return X.with_weights(train, X.class_weights(train))
@@ -329,13 +334,13 @@ def _scored_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest predictions for every test-side payment; writes the
-    forest_predictions table (id, prediction, probability, correctness)."""
+    ml_predictions table of the forest (id, prediction, probability, correctness)."""
     scored = (
         _scored_test(spark, data_dir)
         .select("transaction_id", "is_fraud", "fraud_prediction", "fraud_probability", "prediction_correct")
         .checkpoint()
     )
-    sinks.write_table(E.prediction_rows(scored), output_path(spark, data_dir, "forest_predictions"))
+    sinks.write_table(E.prediction_rows(scored), output_path(spark, data_dir, "forest", "ml_predictions"))
     return scored
 
 
@@ -351,12 +356,11 @@ def export_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     columns, written as CSV and read back, so that dashboards can slice model
     errors by customer, time, category, location and device. Baselines, codes
     and the percentile come from all payments; nulls stay null."""
-    tx = _prepared(spark, data_dir)
     derived = [
         "merchant_category_encoded", "location_encoded", "device_type_encoded",
         "is_night", "is_business_hours", "amount_zscore", "is_high_amount",
     ]
-    rows = model_features(spark, data_dir, tx).filter(_test_side(spark, data_dir, tx))
+    rows = transaction_rows(spark, data_dir).filter("split = 'test'")
     scored = _scored_test(spark, data_dir).select(
         "transaction_id", "fraud_prediction", "fraud_probability", "prediction_correct"
     )
@@ -372,7 +376,7 @@ def train_and_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_transactions(spark, data_dir)
     tx = inputs.cleaned(spark, data_dir, "is_fraud")
     metrics = E.model_metrics(tx, scored)
-    path = output_path(spark, data_dir, "forest_metrics")
+    path = output_path(spark, data_dir, "forest", "model_metrics")
     sinks.write_table(metrics, path)
     stored = sinks.read_table(spark, path)
     sinks.export_csv(stored, output_path(spark, data_dir, "exports", "forest_metrics_csv"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cardwatch.operators import evaluation, model
+from cardwatch.operators import evaluation
 from cardwatch.plans import inputs, modeling, preparation
 from cardwatch.schemas import TRANSACTION_COLUMNS
 
@@ -26,7 +27,10 @@ def test_tree_summary(spark, sf001):
 def test_every_leaf_holds_ten_rows(spark, sf001):
     forest = modeling.fitted_forest(spark, sf001)
     train = modeling.model_rows(spark, sf001).filter("split = 'train'")
-    assert model.smallest_leaf(forest, train) >= 10
+    assembler, trees = forest.stages
+    placed = trees.copy({trees.leafCol: "leaf"}).transform(assembler.transform(train))
+    leaves = placed.select(F.posexplode(vector_to_array("leaf")).alias("tree", "leaf"))
+    assert leaves.groupBy("tree", "leaf").count().agg(F.min("count")).first()[0] >= 10
 
 
 def test_scores_are_probabilities_with_quality(scored, spark, sf001):
