@@ -19,6 +19,7 @@ from cardwatch.operators.sequence import burst_sessions, with_previous
 from cardwatch.plans import inputs
 from cardwatch.plans.sql_parts import CLEAN_CTE, GAP_CTE, SCORED_CTE, u
 from cardwatch.sources import sinks
+from cardwatch.sources.versions import publish
 from cardwatch.sources.workspace import output_path
 
 
@@ -159,6 +160,44 @@ SELECT transaction_id, customer_id, amount, transaction_date AS alert_date,
 FROM t WHERE is_fraud = 1"""
 
 
+RISK_TABLES = "table_name string, row_count bigint, table_columns int, csv_rows bigint, csv_columns int, distinct_customers bigint"
+
+
+def build_risk_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, customers and fraud alerts from raw payments, each stored
+    and exported as CSV, with a line on each.
+
+    The three tables and their exports are one version: readers see all of the
+    old or all of the new. The alerts' export is wide, with all transaction columns."""
+    payments = inputs.payments(spark, data_dir)
+    sinks.write_table(cleaning.rejected(payments), output_path(spark, data_dir, "quarantine", "risk_tables"))
+
+    def write(folder: str) -> None:
+        enrich.prepare(payments).write.parquet(f"{folder}/transactions")
+        tx = spark.read.schema(schemas.TRANSACTIONS).parquet(f"{folder}/transactions")
+        enrich.customer_dimension(tx).write.parquet(f"{folder}/customers")
+        enrich.build_alerts(tx).write.parquet(f"{folder}/fraud_alerts")
+        for name in ("transactions", "customers"):
+            sinks.export_csv(spark.read.parquet(f"{folder}/{name}"), f"{folder}/csv/{name}")
+        sinks.export_csv(enrich.build_alerts(tx, wide=True), f"{folder}/csv/fraud_alerts")
+
+    folder = publish(spark, output_path(spark, data_dir, "risk_tables"), write)
+    rows = []
+    for name in ("transactions", "customers", "fraud_alerts"):
+        table, csv = spark.read.parquet(f"{folder}/{name}"), sinks.read_csv(spark, f"{folder}/csv/{name}")
+        n, customers = table.agg(F.count("*"), F.count_distinct("customer_id")).first()
+        rows.append((name, n, len(table.columns), csv.count(), len(csv.columns), customers))
+    return spark.createDataFrame(rows, RISK_TABLES)
+
+
+BUILD_RISK_TABLES_SQL = f"""WITH {CLEAN_CTE},
+n AS (SELECT count(*) AS n, count(DISTINCT customer_id) AS c, count(*) FILTER (WHERE is_fraud = 1) AS f,
+  count(DISTINCT customer_id) FILTER (WHERE is_fraud = 1) AS fc FROM t)
+SELECT 'transactions' AS table_name, n AS row_count, 15 AS table_columns, n AS csv_rows, 15 AS csv_columns, c AS distinct_customers FROM n
+UNION ALL SELECT 'customers', c, 4, c, 4, c FROM n
+UNION ALL SELECT 'fraud_alerts', f, 6, f, 18, fc FROM n"""
+
+
 def assign_weighted_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each payment to POS, Online or Mobile by fixed weights."""
     return enrich.assign_weighted(cleaning.dedupe_payments(inputs.payments(spark, data_dir), []))

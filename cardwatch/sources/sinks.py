@@ -5,23 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.sources.versions import current, publish
+
 # Full microsecond precision; Spark's default CSV format cuts to milliseconds.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Create or replace a Parquet table at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Create or replace the table at ``path``. The version before stays
+    readable until the new one is complete, and for those who read it already."""
+
+    def write(folder: str) -> None:
+        df.write.parquet(folder, partitionBy=partition_by)
+
+    publish(df.sparkSession, path, write)
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The current version of the table at ``path``."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(current(spark, path))
 
 
 def _csv_options() -> dict[str, str]:
@@ -45,8 +50,10 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_csv_options()).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**_csv_options()).csv(path)
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """An export read back; without a schema, all columns of its header as text."""
+    reader = spark.read.options(**_csv_options())
+    return (reader if schema is None else reader.schema(schema)).csv(path)
 
 
 def write_day_partitioned(df: DataFrame, path: str, ts_col: str, day_col: str = "transaction_day") -> None:
@@ -56,4 +63,4 @@ def write_day_partitioned(df: DataFrame, path: str, ts_col: str, day_col: str =
     # No shuffle: a day can hold far more than one task should write, so each
     # task writes its own rows, sorted so that it keeps one file open at a time.
     out = out.sortWithinPartitions(day_col)
-    out.write.mode("overwrite").partitionBy(day_col).parquet(path)
+    write_table(out, path, [day_col])

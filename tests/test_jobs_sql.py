@@ -21,6 +21,7 @@ CASES = [
     ("risk_scoring", Pr.risk_scoring, Pr.RISK_SCORING_SQL),
     ("customer_dimension", Pr.customer_dimension, Pr.CUSTOMER_DIMENSION_SQL),
     ("build_alerts", Pr.build_alerts, Pr.BUILD_ALERTS_SQL),
+    ("build_risk_tables", Pr.build_risk_tables, Pr.BUILD_RISK_TABLES_SQL),
     ("assign_weighted_category", Pr.assign_weighted_category, Pr.ASSIGN_WEIGHTED_CATEGORY_SQL),
     ("export_transactions_csv", Pr.export_transactions_csv, Pr.EXPORT_TRANSACTIONS_CSV_SQL),
     ("write_partitioned_transactions", Pr.write_partitioned_transactions, Pr.WRITE_PARTITIONED_TRANSACTIONS_SQL),
