@@ -1,20 +1,24 @@
 """Keep the transactions table current by merging batches of payments.
 
-The table is stored in hash buckets of ``customer_id``. A batch touches the
-buckets of its customers; for those buckets only, the stored rows and the new
-ones are combined (each transaction once), baselines and scores are
-recomputed for every customer there, and the buckets are replaced. Customers
-elsewhere are not read or written. The result equals a full rebuild, and
-merging the same batch twice changes nothing.
+A batch changes the baseline of its customers, and with it the scores of all
+their payments. Those rows, and no others, are written as a change; changes are
+merged from time to time (``cardwatch.sources.changes``). The result equals a
+full rebuild, merging the same batch twice changes nothing, and a merge that
+stops half-way leaves the table as it was.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cardwatch import schemas
 from cardwatch.operators import cleaning, enrich
-from cardwatch.sources import bucketed
+from cardwatch.sources import changes
+from cardwatch.sources.versions import current, publish
+
+REJECTED = T.StructType([*schemas.PAYMENTS.fields, T.StructField("reason", T.StringType())])
+_KEY = "transaction_id"
 
 
 def _prepared(rows: DataFrame) -> DataFrame:
@@ -22,41 +26,34 @@ def _prepared(rows: DataFrame) -> DataFrame:
     return enrich.score(enrich.customer_baseline(t)).select(*schemas.TRANSACTION_COLUMNS)
 
 
-def _quarantine(spark: SparkSession, batch: DataFrame, path: str, n_buckets: int) -> None:
-    bad = bucketed.with_bucket(cleaning.rejected(batch), "transaction_id", n_buckets)
-    touched = bucketed.touched_buckets(bad)
-    if not touched:
-        return
-    schema = bad.drop(bucketed.BUCKET).schema
-    stored = bucketed.read_buckets(spark, path, schema, touched)
-    merged = stored.unionByName(bad).dropDuplicates(["transaction_id"]).checkpoint()
-    bucketed.replace_buckets(merged, path)
-
-
-def load_transactions(spark: SparkSession, payments: DataFrame, path: str, n_buckets: int = bucketed.DEFAULT_BUCKETS) -> None:
-    """First load: replace the whole table with the prepared ``payments``."""
-    prepared = bucketed.with_bucket(_prepared(cleaning.clean_payments(payments)), "customer_id", n_buckets)
-    bucketed.replace_all(prepared, path)
-    _quarantine(spark, payments, path + "_quarantine", n_buckets)
-
-
-def merge_transactions(
-    spark: SparkSession, batch: DataFrame, path: str, n_buckets: int = bucketed.DEFAULT_BUCKETS
-) -> None:
-    """Merge a batch of raw payments into the stored table by transaction id,
-    recomputing baselines and scores of every customer in touched buckets."""
-    _quarantine(spark, batch, path + "_quarantine", n_buckets)
-    new = bucketed.with_bucket(cleaning.clean_payments(batch), "customer_id", n_buckets)
-    touched = bucketed.touched_buckets(new)
-    if not touched:
-        return
-    stored = bucketed.read_buckets(spark, path, schemas.TRANSACTIONS, touched)
-    raw_cols = [*schemas.PAYMENT_COLUMNS, bucketed.BUCKET]
-    combined = stored.select(*raw_cols).unionByName(new.select(*raw_cols)).dropDuplicates(["transaction_id"])
-    rebuilt = _prepared(combined.drop(bucketed.BUCKET))
-    rebuilt = bucketed.with_bucket(rebuilt, "customer_id", n_buckets).checkpoint()
-    bucketed.replace_buckets(rebuilt, path)
+def load_transactions(spark: SparkSession, payments: DataFrame, path: str) -> None:
+    """First load: replace the whole table, and its quarantine, with the prepared ``payments``."""
+
+    def write(folder: str) -> None:
+        changes.create(_prepared(cleaning.clean_payments(payments)), f"{folder}/transactions")
+        changes.create(cleaning.rejected(payments), f"{folder}/quarantine")
+
+    publish(spark, path, write)
+
+
+def merge_transactions(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Merge a batch of raw payments into the loaded table by transaction id,
+    recomputing baselines and scores of the customers in it."""
+    folder = current(spark, path)
+    quarantine, table = f"{folder}/quarantine", f"{folder}/transactions"
+    number = changes.last_change(spark, table) + 1
+    changes.write_change(cleaning.rejected(batch), quarantine, number)
+    new = cleaning.clean_payments(batch).select(*schemas.PAYMENT_COLUMNS).checkpoint()
+    known = changes.read_current(spark, table, schemas.TRANSACTIONS, _KEY, only=new.select("customer_id").distinct())
+    combined = known.select(*schemas.PAYMENT_COLUMNS).unionByName(new).dropDuplicates([_KEY])
+    changes.write_change(_prepared(combined.checkpoint()), table, number)
+    changes.merge_changes(spark, table, schemas.TRANSACTIONS, _KEY, number)
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    return bucketed.read_buckets(spark, path, schemas.TRANSACTIONS).select(*schemas.TRANSACTION_COLUMNS)
+    return changes.read_current(spark, f"{current(spark, path)}/transactions", schemas.TRANSACTIONS, _KEY)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Rows that could not be used, each transaction once."""
+    return changes.read_current(spark, f"{current(spark, path)}/quarantine", REJECTED, _KEY)

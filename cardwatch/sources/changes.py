@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Changes between two merges: more make reading slower, fewer make writing dearer.
+MERGE_EVERY = 50
 _NUMBER = "change"
 _MARK = T.StructType([T.StructField("id", T.LongType())])
 
@@ -28,27 +30,47 @@ def _numbered(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         return spark.createDataFrame([], full)
 
 
+def create(rows: DataFrame, path: str) -> None:
+    """Start a table at ``path`` with ``rows``, each key once."""
+    rows.write.parquet(f"{path}/merged/{_NUMBER}=-1")
+
+
 def write_change(rows: DataFrame, path: str, number: int) -> None:
     """Store the rows of change ``number``; writing a change again replaces it."""
     rows.write.mode("overwrite").parquet(f"{path}/changes/{_NUMBER}={number}")
 
 
+def last_change(spark: SparkSession, path: str) -> int:
+    """Number of the last change that holds rows, -1 if there is none."""
+    last = _numbered(spark, f"{path}/changes", T.StructType()).agg(F.max(_NUMBER)).first()[0]
+    return _merged_up_to(spark, path) if last is None else last
+
+
 def _merged_up_to(spark: SparkSession, path: str) -> int:
     last = _numbered(spark, f"{path}/marks", _MARK).agg(F.max(_NUMBER)).first()[0]
     return -1 if last is None else last
 
 
-def read_current(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
-    """The newest version of every key."""
+def read_current(spark: SparkSession, path: str, schema: T.StructType, key: str, only: DataFrame | None = None) -> DataFrame:
+    """The newest version of every key. ``only`` keeps the rows that match one
+    of its rows in all of its columns, which must never change for a key.
+
+    Only the changes since the last merge are grouped; merged rows stay where
+    they are unless a change replaces them."""
     upto = _merged_up_to(spark, path)
-    merged = _numbered(spark, f"{path}/merged", schema).where(F.col(_NUMBER) == upto)
+    merged = _numbered(spark, f"{path}/merged", schema).where(F.col(_NUMBER) == upto).drop(_NUMBER)
     newer = _numbered(spark, f"{path}/changes", schema).where(F.col(_NUMBER) > upto)
-    newest = F.max_by(F.struct(*schema.names), _NUMBER)
-    return merged.unionByName(newer).groupBy(F.col(key).alias("_key")).agg(newest.alias("row")).select("row.*")
+    if only is not None:
+        merged, newer = (x.join(only, only.columns, "left_semi").select(x.columns) for x in (merged, newer))
+    newest = newer.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*schema.names), _NUMBER).alias("row")).select("row.*")
+    return merged.join(newest.select(key), key, "left_anti").select(schema.names).unionByName(newest)
 
 
-def merge_changes(spark: SparkSession, path: str, schema: T.StructType, key: str, upto: int) -> None:
-    """Merge all changes up to number ``upto``, the last one written."""
+def merge_changes(spark: SparkSession, path: str, schema: T.StructType, key: str, upto: int, every: int = MERGE_EVERY) -> None:
+    """Merge all changes up to number ``upto``, the last one written, if that
+    completes ``every`` of them."""
+    if upto % every != every - 1:
+        return
     if _merged_up_to(spark, path) >= upto:
         return
     read_current(spark, path, schema, key).write.mode("overwrite").parquet(f"{path}/merged/{_NUMBER}={upto}")

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from cardwatch.sources import changes
 
 CLOSING = ("Confirmed", "False Positive")
-MERGE_EVERY = 50
 
 QUEUE = T.StructType(
     [
@@ -50,15 +49,14 @@ def alert_states(alerts: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def open_alerts(alerts: DataFrame, reviews: DataFrame, path: str, checkpoint: str, merge_every: int = MERGE_EVERY) -> None:
+def open_alerts(alerts: DataFrame, reviews: DataFrame, path: str, checkpoint: str, merge_every: int = changes.MERGE_EVERY) -> None:
     """Keep the queue at ``path`` current. A batch writes only the alerts it
     changes; decided ones stay as rows that no longer wait, so that a reopened
     alert comes back. A replayed batch writes the same change again."""
 
     def update(batch: DataFrame, number: int) -> None:
         changes.write_change(batch, path, number)
-        if number % merge_every == merge_every - 1:
-            changes.merge_changes(batch.sparkSession, path, _STORED, "alert_id", number)
+        changes.merge_changes(batch.sparkSession, path, _STORED, "alert_id", number, merge_every)
 
     (
         alert_states(alerts, reviews)

@@ -84,8 +84,8 @@ def _close(a, b) -> bool:
 
 
 def _half_case(a: float, b: float) -> bool:
-    # Two-place rounding of an exact half may land on either side.
-    return round(abs(a - b), 6) == 0.01
+    # Two-place rounding of an exact half may land on either side; unrounded values must agree.
+    return round(abs(a - b), 6) == 0.01 and a == round(a, 2) and b == round(b, 2)
 
 
 def _sort_key(row):

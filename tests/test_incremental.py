@@ -1,4 +1,4 @@
-"""Merging batches into the bucketed transactions table gives the same table
+"""Merging batches into the stored transactions table gives the same table
 as preparing all rows at once, and merging a batch twice changes nothing."""
 
 from __future__ import annotations
@@ -8,7 +8,8 @@ import tempfile
 
 from cardwatch import schemas
 from cardwatch.operators.enrich import prepare
-from cardwatch.plans.incremental import load_transactions, merge_transactions, read_transactions
+from cardwatch.plans.incremental import load_transactions, merge_transactions, read_quarantine, read_transactions
+from cardwatch.sources.versions import current
 
 # Payments made up for the test.
 FIRST = [
@@ -37,14 +38,24 @@ def _frame(spark, rows):
 def test_merge_equals_full_rebuild(spark):
     path = tempfile.mkdtemp(prefix="incremental-") + "/transactions"
     first, second = _frame(spark, FIRST), _frame(spark, SECOND)
-    load_transactions(spark, first, path, n_buckets=4)
-    merge_transactions(spark, second, path, n_buckets=4)
+    load_transactions(spark, first, path)
+    merge_transactions(spark, second, path)
     once = sorted(map(tuple, read_transactions(spark, path).collect()))
-    merge_transactions(spark, second, path, n_buckets=4)
+    merge_transactions(spark, second, path)
     twice = sorted(map(tuple, read_transactions(spark, path).collect()))
     full = sorted(map(tuple, prepare(first.unionByName(second)).collect()))
     assert once == full
     assert twice == full
     assert len({r[0] for r in twice}) == len(twice) == 7
-    quarantine = spark.read.parquet(path + "_quarantine")
+    quarantine = read_quarantine(spark, path)
     assert sorted(r["transaction_id"] for r in quarantine.collect()) == [8, 9]
+
+
+def test_a_batch_writes_only_its_own_customers(spark):
+    path = tempfile.mkdtemp(prefix="incremental-") + "/transactions"
+    many = [(100 + i, 10 + i % 50, f"2024-01-01 00:{i % 60:02}:00", float(i), "Retail", "Domestic", "POS", 0) for i in range(500)]
+    load_transactions(spark, _frame(spark, FIRST + many), path)
+    merge_transactions(spark, _frame(spark, [(5, 1, "2024-01-03 09:00:00", 900.0, "Online", "International", "Online", 0)]), path)
+    change = spark.read.parquet(f"{current(spark, path)}/transactions/changes")
+    assert sorted(r.transaction_id for r in change.collect()) == [1, 2, 5]
+    assert read_transactions(spark, path).count() == 505

@@ -74,7 +74,7 @@ def test_changes_write_only_their_own_rows(spark):
     # A merge that stopped before its mark is ignored.
     first.limit(1).write.parquet(f"{path}/merged/change=2")
     assert current() == expected
-    changes.merge_changes(spark, path, first.schema, "id", 2)
+    changes.merge_changes(spark, path, first.schema, "id", 2, every=3)
     assert current() == expected and spark.read.parquet(f"{path}/merged/change=2").count() == 1000
     changes.write_change(spark.range(4, 5).withColumn("v", F.lit("new 3")), path, 3)
     assert current() == expected | {4: "new 3"}
