@@ -9,14 +9,18 @@ capture keeps its payload; the others become revisit records that refer to it.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.tables import stored
+
 #: Fields of a record's header line by ARC version.
 ARC_FIELDS = {
     "1": ("url", "ip", "date", "type", "length"),
@@ -83,7 +87,7 @@ def _batch(rows: list[tuple], fields: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(c), kinds[t]) for c, t in zip(columns, types, strict=True)], names=names)
 
 
-def convert_archives(archives: DataFrame, path: str, records_per_file: int = 10_000) -> None:
+def convert_archives(archives: DataFrame, path: str, records_per_file: int = 1_000) -> None:
     """Write the records of ARC files (path, content) as gzipped WARC files
     into the new folder ``path``.
 
@@ -125,38 +129,72 @@ def convert_archives(archives: DataFrame, path: str, records_per_file: int = 10_
 WARC_RECORD = "id string, type string, url string, date string, refers_to string, declared_digest string, head string, payload binary"
 
 
-def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of every record."""
-    at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        version, *lines = content[at:end].decode("utf-8").split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        header = {k.lower(): v for k, v in (x.split(": ", 1) for x in lines)}
-        start = end + 4
-        at = start + int(header["content-length"])
-        yield header, content[start:at]
-        at += 4
+#: Records of about this many bytes leave a task at once.
+BATCH_BYTES = 16 << 20
 
 
-def read_warc(spark, path: str) -> DataFrame:
-    """Records of the WARC files in a folder, plain or gzipped."""
+def warc_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields (names in lower case) and block of every record, one at a time."""
+    while line := file.readline():
+        if not line.strip():  # blank lines close a record
+            continue
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record at byte {file.tell() - len(line)}")
+        header = {}
+        while (line := file.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            header[name.strip().lower()] = value.strip()
+        yield header, file.read(int(header["content-length"]))
+
+
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """Records of the WARC files in a folder: plain, gzipped as a whole, or
+    with every record gzipped on its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                data = content.as_py()
-                if data[:2] == b"\x1f\x8b":
-                    data = zlib.decompress(data, wbits=31)
-                rows = []
-                for header, block in warc_records(data):
+                file = io.BytesIO(content.as_buffer())
+                if content.as_buffer()[:2].to_pybytes() == b"\x1f\x8b":
+                    file = gzip.GzipFile(fileobj=file)
+                rows, size = [], 0
+                for header, block in warc_records(file):
                     head, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
                     rows.append((
                         header["warc-record-id"].strip("<>"), header["warc-type"], header.get("warc-target-uri"), header.get("warc-date"),
                         header.get("warc-refers-to", "").strip("<>") or None, header.get("warc-payload-digest", "").removeprefix("sha256:"),
                         head.decode("utf-8", "replace"), payload,
                     ))
+                    size += len(block)
+                    if size > BATCH_BYTES:
+                        yield _batch(rows, WARC_RECORD)
+                        rows, size = [], 0
                 yield _batch(rows, WARC_RECORD)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, WARC_RECORD)
+
+
+def http_field(name: str) -> Column:
+    """A field of the records' HTTP ``head``, null where it is missing or empty."""
+    return F.nullif(F.regexp_extract("head", rf"(?im)^{name}:[\x20\t]*([^\r\n]*)", 1), F.lit(""))
+
+
+def full_payloads(records: DataFrame, name: Column) -> DataFrame:
+    """Per WARC record its ``name``, the size and SHA-256 of its full payload,
+    its type, and for a revisit the name of the record that holds the payload.
+
+    A revisit has no payload of its own: its digest is the declared one, its
+    size that of the response it refers to."""
+    response = F.col("type") == "response"
+    index = stored(
+        records.select(
+            "id", "type", "refers_to", name.alias("name"), F.when(response, F.length("payload").cast("long")).alias("bytes"),
+            F.when(response, F.sha2("payload", 256)).otherwise(F.col("declared_digest")).alias("digest"),
+        ),
+        "warc-index",
+    )
+    held = index.where("type = 'response'").select(F.col("id").alias("refers_to"), F.col("name").alias("target"), F.col("bytes").alias("held"))
+    return index.join(held, "refers_to", "left").select(
+        "name", F.coalesce("bytes", "held").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), F.col("target").alias("refers_to"),
+    )

@@ -27,7 +27,7 @@ _SCRIPT_RANGES = (
     (0xD6, 0xD7, 4), (0xD8, 0xDC, 5), (0xE0, 0xE1, 6), (0xE3, 0xE3, 7), (0xE4, 0xE9, 8), (0xEA, 0xED, 9),
 )
 SCRIPTS = 10
-_SCRIPT = np.zeros(256, np.int8)
+_SCRIPT = np.zeros(256, np.int16)
 for _first, _last, _script in _SCRIPT_RANGES:
     _SCRIPT[_first : _last + 1] = _script
 
@@ -86,20 +86,20 @@ class LanguageModel:
         begin, length = offsets[:-1][order], length[order]
         longest = int(length[0]) if len(length) else 0
         running = np.searchsorted(-length, -np.arange(1, longest + 1), side="right")
-        origin = np.empty(score.shape, np.int8)
-        own = np.arange(score.shape[1], dtype=np.int8)
+        origin = np.empty(score.shape, np.int16)
+        own = np.arange(score.shape[1], dtype=np.int16)
         best = np.zeros((len(order), score.shape[1]), np.float32)
-        label = np.empty(len(score), np.int8)
+        label = np.empty(len(score), np.int16)
         for step in range(longest):
             n = running[step]
             at, now = begin[:n] + step, best[:n]
-            top = now.argmax(1).astype(np.int8)
+            top = now.argmax(1).astype(np.int16)
             change = now[np.arange(n), top] - self.switch
             moved = change[:, None] > now
             origin[at] = np.where(moved, top[:, None], own)
             now = np.where(moved, change[:, None], now) + score[at]
             best[:n] = now - now.max(1, keepdims=True)
-        state = best.argmax(1).astype(np.int8)
+        state = best.argmax(1).astype(np.int16)
         for step in range(longest - 1, -1, -1):
             n = running[step]
             at = begin[:n] + step

@@ -101,15 +101,15 @@ def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with every row repeated as often as the mixture takes it.
 
-    Rows that are equal in every column share one draw; rows that only share
-    their doc_id are drawn one by one."""
+    Rows that are equal in every column share one draw, with their common size;
+    rows that only share their doc_id are drawn one by one."""
     columns = docs.columns
     row, size, times = (fresh_name(columns, c) for c in ("row", "size", "copies"))
     numbered = docs.withColumn(row, F.xxhash64(*[F.col(c) for c in columns]))
     sizes = stored(
         numbered.select(F.col(row).alias("doc_id"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
         .groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows"))
-        .select("doc_id", "source", "size"),
+        .select("doc_id", "source", (F.col("size") * F.col("rows")).alias("size")),
         "mixture-sizes",
     )
     drawn = expected_copies(sizes).where("copies > 0").select(F.col("doc_id").alias(row), F.col("copies").alias(times))

@@ -63,19 +63,22 @@ def parse(part: TextSlice, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     return text[first], begin - part.offsets[text[first]], count, mark - begin, gram[mark], part.hashes(begin, begin + count - 1 + length)
 
 
-_HASHED = "outer long, inner long, doc long, span long"
+_HASHED = "outer long, inner long, doc long, copy long, span long"
 
 
 def _placed(docs: DataFrame, text: str) -> DataFrame:
     """Documents in corpus order: by ``doc``, then ``copy``, which tells apart
-    different texts with one id. A null id comes first."""
+    different texts with one id (a constant where ids are unique). A null id
+    comes first."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    return docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.pmod(F.xxhash64(whole), F.lit(1 << 15)).alias("copy"), whole.alias("text"))
+    unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    copy = F.lit(0).cast("long") if unique else F.xxhash64(whole)
+    return docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), copy.alias("copy"), whole.alias("text"))
 
 
 def _phrases(docs: DataFrame) -> DataFrame:
-    """(outer, inner, doc, span) with the hashes of trigger and phrase. A span
-    packs copy, first window, distance of the trigger and number of windows, so
+    """(outer, inner, doc, copy, span) with the hashes of trigger and phrase. A
+    span packs first window, distance of the trigger and number of windows, so
     that spans of a document sort by place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,16 +86,16 @@ def _phrases(docs: DataFrame) -> DataFrame:
             doc, copy = (batch.column(k).to_numpy() for k in (0, 1))
             for low, _, part in slices(batch.column(2)):
                 text, first, count, mark, trigger, phrase = parse(part)
-                span = copy[low + text] << 45 | first << 15 | mark << 8 | count
-                columns = [trigger.view(np.int64), phrase.view(np.int64), doc[low + text], span]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["outer", "inner", "doc", "span"])
+                span = first << 15 | mark << 8 | count
+                columns = [trigger.view(np.int64), phrase.view(np.int64), doc[low + text], copy[low + text], span]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["outer", "inner", "doc", "copy", "span"])
 
     return docs.mapInArrow(run, _HASHED)
 
 
 def _unpacked() -> list:
     part = lambda shift, bits: F.shiftright("span", shift).bitwiseAND((1 << bits) - 1)
-    return [part(45, 15).alias("copy"), part(15, 30).alias("first"), part(8, 7).alias("mark"), part(0, 8).alias("count")]
+    return ["doc", "copy", part(15, 30).alias("first"), part(8, 7).alias("mark"), part(0, 8).alias("count")]
 
 
 def _with_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -140,9 +143,10 @@ def _pieces(texts: DataFrame, block: int) -> DataFrame:
                 part = TextSlice(data, np.array([0, len(data)]))
                 first, count, mark, last = _cut(*spans, block)
                 outer, inner = part.hashes(last, last - block + 1 + LENGTH), part.hashes(first, first + count - 1 + LENGTH)
-                span = copy.as_py() << 45 | first << 15 | mark << 8 | count
-                columns = [outer.view(np.int64), inner.view(np.int64), np.full(len(first), doc.as_py()), span]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["outer", "inner", "doc", "span"])
+                span = first << 15 | mark << 8 | count
+                owner = [np.full(len(first), c.as_py()) for c in (doc, copy)]
+                columns = [outer.view(np.int64), inner.view(np.int64), *owner, span]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["outer", "inner", "doc", "copy", "span"])
 
     return texts.where("spans IS NOT NULL").mapInArrow(run, _HASHED)
 
@@ -152,11 +156,11 @@ def _sifted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     share only their outer hash with others, where single windows may recur."""
     again = rows.groupBy("outer").agg(F.count("*").alias("n")).where("n > 1").select("outer")
     shared = stored(rows.join(again, "outer"), "shared-spans")
-    dictionary = shared.groupBy("outer", "inner").agg(F.min(F.struct("doc", "span")).alias("first"), F.count("*").alias("n"))
-    later = shared.join(dictionary.where("n > 1"), ["outer", "inner"]).where(F.struct("doc", "span") > F.col("first"))
+    dictionary = shared.groupBy("outer", "inner").agg(F.min(F.struct("doc", "copy", "span")).alias("first"), F.count("*").alias("n"))
+    later = shared.join(dictionary.where("n > 1"), ["outer", "inner"]).where(F.struct("doc", "copy", "span") > F.col("first"))
     unlike = dictionary.groupBy("outer").agg(F.count("*").alias("n")).where("n > 1").select("outer")
     unsure = dictionary.join(unlike, "outer").select("first.*")
-    return later.select("doc", *_unpacked()), unsure.select("doc", *_unpacked())
+    return later.select(*_unpacked()), unsure.select(*_unpacked())
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -200,7 +204,9 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document repeats earlier text, and a digest of the rest."""
+    """How much of every document repeats earlier text, and a digest of the rest.
+
+    An empty table gives an empty result; texts must be shorter than 1 GiB."""
     return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import pytest
@@ -41,6 +42,27 @@ def test_both_versions_convert_and_read_back(spark):
     assert found["http://a/"].declared_digest == found["http://b/"].declared_digest
 
 
+def test_records_compressed_one_by_one_are_all_read(spark, tmp_path):
+    record = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <{}>\r\nContent-Length: 4\r\n\r\nab\r\n\r\n\r\n"
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(record.format(i).encode()) for i in range(3)))
+    (tmp_path / "b.warc").write_bytes(record.format(3).encode())
+    found = archives.read_warc(spark, f"file://{tmp_path}").collect()
+    assert sorted((r.id, bytes(r.payload)) for r in found) == [(str(i), b"ab\r\n") for i in range(4)]
+
+
+def test_revisits_report_the_payload_they_refer_to(spark):
+    page, other = b"<p>" + b"same" * 40, b"<p>other"
+    head = "HTTP/1.1 200 OK\r\nX-Name: {}\r\n\r\n"
+    captures = [(f"http://{n}/", f"1999010203040{k}", head.format(n).encode() + body) for k, (n, body) in enumerate([("b", page), ("a", page), ("c", other), ("", other)])]
+    path = run_folder(spark, "t")
+    archives.convert_archives(spark.createDataFrame([("x.arc", arc("1", captures))], "path string, content binary"), path)
+    rows = {tuple(r) for r in archives.full_payloads(archives.read_warc(spark, path), archives.http_field("X-Name")).collect()}
+    known, short = hashlib.sha256(page).hexdigest(), hashlib.sha256(other).hexdigest()
+    assert rows == {
+        ("b", 163, known, "response", None), ("a", 163, known, "revisit", "b"), ("c", 8, short, "response", None), (None, 8, short, "response", None),
+    }
+
+
 def test_damaged_files_are_named():
     with pytest.raises(ValueError, match="bad.arc"):
         list(archives.arc_records("bad.arc", b"hello"))

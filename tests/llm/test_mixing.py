@@ -36,3 +36,11 @@ def test_odd_rows(spark):
     assert mixed.columns == docs.columns
     assert {r.text for r in mixed.collect()} <= set(ODD_TEXTS)
     assert mixing.mix_documents(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_count_as_often_as_they_occur(spark):
+    unique = documents(spark, ["one two three"] * 500, source=["a"] * 500)
+    repeated = documents(spark, ["one two three"] * 10, source=["b"] * 10).crossJoin(spark.range(50).select())
+    mixed = mixing.mix_documents(unique.unionByName(repeated)).groupBy("source").count().collect()
+    taken = {r["source"]: r["count"] for r in mixed}
+    assert abs(taken["a"] - 333) <= 2 and abs(taken["b"] - 667) <= 50

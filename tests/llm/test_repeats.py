@@ -39,3 +39,14 @@ def test_odd_tables(spark):
     rows = sorted((r.doc_id is not None, r.n_removed) for r in repeats.remove_repeats(nameless).collect())
     size = len(prose(1, 60))
     assert rows == [(False, 0), (True, size), (True, size)]
+
+
+def test_many_texts_without_an_id(spark):
+    texts = [f"{prose(i, 20)} {prose(7000 + i % 50, 40)} {prose(i, 9)}" for i in range(1000)]
+    docs = documents(spark, texts)
+    nameless = repeats.remove_repeats(docs.selectExpr("CAST(NULL AS LONG) AS doc_id", "text"))
+    # Which text comes first depends on a hash, but every shared passage stays exactly once.
+    passages = {prose(7000 + k, 40).encode() for k in range(50)}
+    kept = [bytes(r.kept) for r in nameless.collect()]
+    assert len(kept) == 1000
+    assert all(sum(p in k for k in kept) == 1 for p in passages)
