@@ -67,6 +67,9 @@ ALERT_REVIEWS = T.StructType(
     ]
 )
 
+# Decisions that close an alert; any other leaves it open.
+CLOSING_DECISIONS = ("Confirmed", "False Positive")
+
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields]
 
 # Column order of the prepared transactions table.

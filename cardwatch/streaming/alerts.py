@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardwatch.schemas import CLOSING_DECISIONS
 from cardwatch.sources import changes
 
-CLOSING = ("Confirmed", "False Positive")
-
 QUEUE = T.StructType(
     [
         T.StructField("alert_id", T.LongType()),
@@ -42,7 +41,7 @@ def alert_states(alerts: DataFrame, reviews: DataFrame) -> DataFrame:
     state = events.groupBy("alert_id").agg(
         F.max("alert").alias("alert"), F.max("review").alias("last"), F.collect_set("review.review_id").alias("ids")
     )
-    decided = F.coalesce(F.col("last.decision").isin(*CLOSING), F.lit(False))
+    decided = F.coalesce(F.col("last.decision").isin(*CLOSING_DECISIONS), F.lit(False))
     return state.select(
         "alert_id", *[F.col(f"alert.{c}").alias(c) for c in _ALERT], F.size("ids").cast("long").alias("reviews"),
         F.col("last.review_date").alias("last_review_date"), (F.col("alert").isNotNull() & ~decided).alias("waiting"),
