@@ -154,7 +154,8 @@ def _pieces(texts: DataFrame, block: int) -> DataFrame:
 def _sifted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spans whose text occurs earlier, and first occurrences of texts that
     share only their outer hash with others, where single windows may recur."""
-    again = rows.groupBy("outer").agg(F.count("*").alias("n")).where("n > 1").select("outer")
+    # Stored apart, so that Spark can split the join where a passage is very common.
+    again = stored(rows.groupBy("outer").agg(F.count("*").alias("n")).where("n > 1").select("outer"), "shared-hashes")
     shared = stored(rows.join(again, "outer"), "shared-spans")
     dictionary = shared.groupBy("outer", "inner").agg(F.min(F.struct("doc", "copy", "span")).alias("first"), F.count("*").alias("n"))
     later = shared.join(dictionary.where("n > 1"), ["outer", "inner"]).where(F.struct("doc", "copy", "span") > F.col("first"))
