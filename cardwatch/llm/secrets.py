@@ -19,14 +19,14 @@ from cardwatch.llm.tables import read_documents, run_folder
 from cardwatch.llm.words import fresh_name
 
 _BETWEEN = r"""(?:[\x20\x09-\x0D"'>|*+,;]|\\++[nrt])*+"""
-#: A private key from its BEGIN to its END marker. Where the END is missing, to
-#: the last piece of the key: the long runs of its letters, however they are
-#: broken up, quoted or escaped, and a shorter last run on a line of its own.
+#: A private key from its BEGIN marker over headers and long runs of key letters,
+#: however they are broken up, quoted or escaped, also a shorter run on a line
+#: of its own, to the END marker if it follows. Prose after a BEGIN marker is not part of a key.
 _PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
-    rf"|(?:{_BETWEEN}(?:Proc-Type|DEK-Info):\x20*+[^\x20\x09-\x0D\\]++)*+"
-    rf"(?:(?:{_BETWEEN}[A-Za-z0-9+/=\\]{{24,}}+)++(?:\r?\n[\x20\t]*+[A-Za-z0-9+/=]++(?=[\x20\t\r]*+(?:\n|\Z)))?+)?+)"
+    rf"(?:{_BETWEEN}(?:Proc-Type|DEK-Info):\x20*+[^\x20\x09-\x0D\\]++)*+"
+    rf"(?:(?:{_BETWEEN}[A-Za-z0-9+/=\\]{{24,}}+)++(?:\r?\n[\x20\t]*+[A-Za-z0-9+/=]++(?=[\x20\t\r]*+(?:\n|\Z)))?+)*+"
+    rf"(?:{_BETWEEN}(?:[A-Za-z0-9+/=]++{_BETWEEN})?+-----END [A-Z ]*PRIVATE KEY-----)?+"
 )
 
 #: Kind: (version, pattern, group to measure, its least length). The first
@@ -35,7 +35,7 @@ RULES = {
     "assign": (1, r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": (1, r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (1, r"[0-9a-f]+", 0, 16),
-    "pem": (2, _PRIVATE_KEY, 0, 1),
+    "pem": (3, _PRIVATE_KEY, 0, 1),
 }
 BASE_KINDS = ("assign", "access", "hex")
 #: What a text must contain for a rule to find anything; spares most texts the full pattern.
@@ -46,8 +46,8 @@ _HINTS = {
     "pem": r"-----BEGIN ",
 }
 _LEDGER = {
-    "scanned": "content string, rules array<string>",
-    "findings": "content string, kind string, first long, end long",
+    "seen": "content string, rules array<string>",
+    "found": "content string, rule string, kind string, first long, end long",
 }
 
 
@@ -86,28 +86,29 @@ def _hits(kind: str) -> Column:
 
 
 def scan(blobs: DataFrame) -> DataFrame:
-    """Findings (content, kind, first, end) in ``blobs`` (content, text, rules);
+    """Findings (content, rule, kind, first, end) in ``blobs`` (content, text, rules);
     positions in code points, end exclusive. Matches of a kind never overlap."""
-    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), _hits(k).alias("hits")) for k in RULES])
+    kinds = F.array(*[F.struct(F.lit(_rule_id(k)).alias("rule"), F.lit(k).alias("kind"), _hits(k).alias("hits")) for k in RULES])
     hits = (
         blobs.select("content", F.explode(kinds).alias("k"))
-        .select("content", "k.kind", F.posexplode("k.hits").alias("no", "hit"))
-        .select("content", "kind", "no", "hit.gap", "hit.size", "hit.counts")
+        .select("content", "k.rule", "k.kind", F.posexplode("k.hits").alias("no", "hit"))
+        .select("content", "rule", "kind", "no", "hit.gap", "hit.size", "hit.counts")
         .where("size IS NOT NULL")
     )
     along = Window.partitionBy("content", "kind").orderBy("no").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum((F.col("gap") + F.col("size")).cast("long")).over(along)
-    return hits.withColumn("end", end).where("counts").select("content", "kind", (F.col("end") - F.col("size")).alias("first"), "end")
+    return hits.withColumn("end", end).where("counts").select("content", "rule", "kind", (F.col("end") - F.col("size")).alias("first"), "end")
 
 
 def scan_unseen(texts: DataFrame, ledger: str, text: str = "text") -> DataFrame:
     """Bring the ledger in the folder ``ledger`` up to date with ``texts`` and
-    return the findings of the current rules in all contents it knows.
+    return the findings of the current rules in all contents it knows. A rule
+    with a new version scans everything again, and its old findings stay out.
 
     Findings are written before the note that their contents were scanned; a
     run that stops in between is repeated, not lost."""
     spark = texts.sparkSession
-    known = _ledger_table(spark, ledger, "scanned").groupBy("content").agg(F.flatten(F.collect_set("rules")).alias("known"))
+    known = _ledger_table(spark, ledger, "seen").groupBy("content").agg(F.flatten(F.collect_set("rules")).alias("known"))
     rules = F.array(*[F.lit(_rule_id(k)) for k in RULES])
     blobs = (
         texts.select(content_id(text).alias("content"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -117,9 +118,10 @@ def scan_unseen(texts: DataFrame, ledger: str, text: str = "text") -> DataFrame:
         .where(F.size("rules") > 0)
     )
     run = uuid.uuid4().hex
-    scan(blobs).write.parquet(f"{ledger}/findings/{run}")
-    blobs.select("content", "rules").write.parquet(f"{ledger}/scanned/{run}")
-    return _ledger_table(spark, ledger, "findings").where(F.col("kind").isin(*RULES)).distinct()
+    scan(blobs).write.parquet(f"{ledger}/found/{run}")
+    blobs.select("content", "rules").write.parquet(f"{ledger}/seen/{run}")
+    current = F.col("rule").isin(*[_rule_id(k) for k in RULES])
+    return _ledger_table(spark, ledger, "found").where(current).distinct()
 
 
 def _per_content(findings: DataFrame) -> DataFrame:
@@ -129,13 +131,15 @@ def _per_content(findings: DataFrame) -> DataFrame:
     return findings.groupBy("content").agg(spans.alias("spans"))
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Secrets in every document: counts of the base kinds, a digest of the base
     spans, and all spans as ``kind:start:end``.
 
+    Give the same ``ledger`` folder on every run, and only new texts and rules are
+    scanned; without one, the run starts from an empty ledger.
     Null texts count as empty; repeated rows each get their own result row."""
     docs = read_documents(spark, data_dir)
-    found = _per_content(scan_unseen(docs, run_folder(spark, "secret-ledger")))
+    found = _per_content(scan_unseen(docs, ledger or run_folder(spark, "secret-ledger")))
     label = lambda s: F.concat_ws(":", s["kind"], s["first"], s["end"])
     spans = F.coalesce("spans", F.filter(F.array(F.struct(F.lit(0).cast("long").alias("first"), F.lit(0).cast("long").alias("place"), F.lit(0).cast("long").alias("end"), F.lit("").alias("kind"))), lambda s: F.lit(False)))
     count = lambda kind: F.size(F.filter("s", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -154,7 +158,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, ledger: str, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every found span of ``text`` replaced by ``mark``, and
-    ``n_chars`` (if there) set to the new length. Other texts stay as they are."""
+    ``n_chars`` (if there) set to the new length. Other texts, null ones too, stay as they are."""
     key, spans = (fresh_name(docs.columns, c) for c in ("content", "spans"))
     found = _per_content(scan_unseen(docs, ledger)).select(F.col("content").alias(key), F.col("spans").alias(spans))
     joined = docs.withColumn(key, content_id("text")).join(found, key, "left")
