@@ -1,7 +1,7 @@
 """Toxicity scores from a subsequence string-kernel SVM with Nyström landmarks.
 
-Insults are often disguised with inserted characters ("i.d.i-o.t") or carry
-unseen endings. The kernel compares words by the letter sequences they share,
+Insults are often disguised with inserted characters ("i.d.i--o.t", "i d i o t")
+or carry unseen endings. The kernel compares words by the letter sequences they share,
 gaps allowed: each subsequence of three or four letters counts less the more it
 is stretched. Training words come from labelled documents. The SVM works on
 their similarities to a few landmark words (Nyström), and because the kernel
@@ -28,7 +28,7 @@ FEATURES = 1 << 20
 DECAY = 0.6
 
 #: Letter codes: a-z from 1, digits from 27, second bytes of other letters from
-#: 37; everything else is 0 and only widens gaps.
+#: 37; everything else is 0 and skipped, however much of it stands between letters.
 _CODE = np.zeros(256, np.uint32)
 _CODE[0x61:0x7B] = _CODE[0x41:0x5B] = np.arange(1, 27)
 _CODE[0x30:0x3A] = np.arange(27, 37)
@@ -44,22 +44,33 @@ def _subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
     length = ends - starts
     word = np.repeat(np.arange(len(starts), dtype=np.int32), length)
     first = np.cumsum(length) - length
-    at = np.arange(len(word)) - np.repeat(first - starts, length)
-    code = np.concatenate([_CODE[data[at]], np.zeros(8, np.uint32)])
-    word = np.concatenate([word, np.full(8, -1, np.int32)])
-    n = len(at)
+    code = _CODE[data[np.arange(len(word)) - np.repeat(first - starts, length)]]
+    letter = code > 0
+    n = int(letter.sum())
+    code = np.concatenate([code[letter], np.zeros(8, np.uint32)])
+    word = np.concatenate([word[letter], np.full(8, -1, np.int32)])
     for shape in SHAPES:
         feature = code[:n].copy()
-        whole = (code[:n] > 0) & (word[:n] == word[shape[-1] : n + shape[-1]])
         for step in shape:
-            later = code[step : n + step]
-            feature = (feature << np.uint32(6)) | later
-            whole &= later > 0
-        found = np.flatnonzero(whole)
+            feature = (feature << np.uint32(6)) | code[step : n + step]
+        found = np.flatnonzero(word[:n] == word[shape[-1] : n + shape[-1]])
         hashed = (feature[found] + np.uint32(len(shape))) * np.uint32(0x9E3779B1) >> np.uint32(12)
         yield word[found], hashed, DECAY ** (shape[-1] - len(shape))
 
 
+def _spelled_words(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and end of every run of three or more words of one letter each."""
+    (starts, ends), text = part.words, part.word_text
+    letters = np.concatenate([[0], np.cumsum(_CODE[part.data] > 0)])
+    single = np.flatnonzero(letters[ends] - letters[starts] == 1)
+    if not len(single):
+        return single, single, single
+    new = np.flatnonzero(np.append(True, (np.diff(single) > 1) | (np.diff(text[single]) > 0)))
+    size = np.diff(np.append(new, len(single)))
+    first, size = single[new[size > 2]], size[size > 2]
+    return text[first], starts[first], ends[first + size - 1]
+
+
 @dataclass
 class ToxicityModel:
     """One weight per subsequence, and the logistic curve over the highest word."""
@@ -77,10 +88,13 @@ class ToxicityModel:
         return total / np.sqrt(norm) + self.bias
 
     def text_margins(self, part: TextSlice) -> np.ndarray:
-        """Margin of the most toxic word of each text, -2 without words."""
+        """Margin of the most toxic word of each text, -2 without words. Three or
+        more single letters in a row are also read as one word."""
         starts, ends, code = part.distinct_words()
         out = np.full(part.n_texts, -2.0)
         np.maximum.at(out, part.word_text, self.word_margins(part.data, starts, ends)[code])
+        text, starts, ends = _spelled_words(part)
+        np.maximum.at(out, text, self.word_margins(part.data, starts, ends))
         return out
 
     def scores(self, margins: np.ndarray) -> np.ndarray:

@@ -36,8 +36,8 @@ def test_insults_are_found_through_gaps_and_endings(spark):
     insults = ["grobnak", "velfuzz", "quimpex"]
     rows = [(prose(i, 40) + (f" {insults[i % 3]} " if i % 4 == 0 else " ") + prose(i + 999, 40), int(i % 4 == 0)) for i in range(400)]
     model = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
-    new = [prose(5000, 80) + f" {w}" for w in ("grobnak", "g.r.obnak", "velfuzzing", "quimp-ex!", "Grobnaks,")]
-    clean = [prose(6000 + i, 80) for i in range(20)]
+    new = [prose(5000, 80) + f" {w}" for w in ("grobnak", "g.r.obnak", "velfuzzing", "quimp-ex!", "Grobnaks,", "g--r--o--b--n--a--k", "v e l f u z z", "q. u. i. m. p. e. x.")]
+    clean = [prose(6000 + i, 80) + " a b c 1 2 3 4" * (i % 2) for i in range(20)]
     scored = toxicity.score_toxicity(documents(spark, [*new, *clean, *ODD_TEXTS]), ["doc_id"], model).collect()
     score = {r.doc_id: r.score for r in scored}
     assert all(score[i] >= 0.5 for i in range(len(new)))
