@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from cardwatch.plans import preparation, reports
+from cardwatch.plans import inputs, preparation, reports
 from tests.conftest import assert_matches_sql
 
 SETTINGS = {
@@ -47,3 +47,11 @@ def test_same_answer_without_broadcast(no_broadcast, sf001, job, sql):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan
     assert_matches_sql(df, sf001, sql)
+
+
+def test_preparing_payments_brings_rows_together_by_customer_once(no_broadcast, sf0001):
+    lines = inputs.transactions(no_broadcast, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    by_customer = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(customer_id" in line]
+    assert [i for i in by_customer if "REPARTITION_BY_COL" in lines[i]]
+    # Whatever else is dealt out by customer has been summed up before.
+    assert all("HashAggregate" in lines[i + 1] for i in by_customer if "REPARTITION_BY_COL" not in lines[i])
