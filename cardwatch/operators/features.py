@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.columns import CATEGORY_DOMAINS, flag, pct, round_half, unit_hash_bits
 from cardwatch.operators.selection import exact_percentiles, first_rows_condition
 from cardwatch.schemas import FEATURE_COLUMNS
+from cardwatch.sources.workspace import computed_once
 
 ZSCORE_EPS = 1e-5
 HIGH_AMOUNT_PERCENTILE = 0.95
@@ -109,10 +110,10 @@ def test_quota(class_counts: dict[int, int]) -> dict[int, int]:
 def test_side_condition(df: DataFrame, label: str = "is_fraud", key: str = "transaction_id", salt: str = "split") -> Column:
     """Condition true on the test side: per class, the rows with the smallest
     hash draw of the key, in exact class quotas. The cuts are found on the
-    (key, label) columns alone, checkpointed once so the count and rank
+    (key, label) columns alone, stored once so the count and rank
     passes do not rebuild ``df``; the condition holds only literals, so it
     applies to any table carrying the key and label, without a join."""
-    keys = df.select(key, label).checkpoint()
+    keys = computed_once(df.select(key, label))
     counts = {int(r[label]): int(r["n"]) for r in keys.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quota = test_quota(counts)
     bits = unit_hash_bits(salt, key)

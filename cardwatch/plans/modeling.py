@@ -20,16 +20,16 @@ from cardwatch.plans import inputs
 from cardwatch.plans.sql_parts import FEATURE_NAMES, FEATURES_CTE, SPLIT_CTE, pct, r2
 from cardwatch.schemas import TRANSACTION_COLUMNS
 from cardwatch.sources import sinks
-from cardwatch.sources.workspace import output_path
+from cardwatch.sources.workspace import computed_once, output_path
 
 # --------------------------------------------------------------- features
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared transactions, checkpointed: the model jobs read them in
+    """The prepared transactions, stored: the model jobs read them in
     several passes (codes, percentile, split counts and cuts, features), and
     each pass would otherwise rebuild the de-duplication and baselines."""
-    return inputs.transactions(spark, data_dir).checkpoint()
+    return computed_once(inputs.transactions(spark, data_dir))
 
 
 def model_features(spark: SparkSession, data_dir: str, tx: DataFrame | None = None) -> DataFrame:
@@ -149,28 +149,25 @@ FROM tr JOIN c ON tr.is_fraud = c.is_fraud"""
 # ------------------------------------------------ stand-in predictions
 
 
-def _stand_in(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+def _stand_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-side transactions with rule-score stand-in predictions. The
-    narrow form (id, label and prediction columns) is checkpointed, since
-    every metric reads it again."""
+    id, label and prediction columns are stored, since every metric reads
+    them again."""
     tx = _prepared(spark, data_dir)
     pred = E.stand_in_predictions(tx.filter(_test_side(spark, data_dir, tx)))
-    if wide:
-        return pred
-    return pred.select(
-        "transaction_id", "is_fraud", "risk_score", "fraud_probability", "fraud_prediction", "prediction_correct"
-    ).checkpoint()
+    return computed_once(
+        pred.select("transaction_id", "is_fraud", "risk_score", "fraud_probability", "fraud_prediction", "prediction_correct")
+    )
 
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted class, probability and correctness of every test-side row;
     writes the ml_predictions table and the wide CSV export."""
-    pred = _stand_in(spark, data_dir, wide=True)
-    path = output_path(spark, data_dir, "ml_predictions")
-    sinks.write_table(E.prediction_rows(pred), path)
     # Cut-off and codes come from all rows, as in the feature matrix; only then is the test side kept.
     tx = _prepared(spark, data_dir)
     wide = E.stand_in_predictions(X.model_features(tx).filter(_test_side(spark, data_dir, tx)))
+    path = output_path(spark, data_dir, "ml_predictions")
+    sinks.write_table(E.prediction_rows(wide), path)
     sinks.export_csv(wide, output_path(spark, data_dir, "exports", "test_predictions_csv"))
     return sinks.read_table(spark, path)
 
@@ -292,12 +289,12 @@ def _payments_version(spark: SparkSession, data_dir: str) -> tuple:
 
 
 def transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared transactions with derived model columns and split, built once
-    per session and data folder and checkpointed, so that fitting, scoring and
-    exports read them instead of rebuilding baselines, percentile and split."""
+    """Prepared transactions with derived model columns and split. Baselines,
+    percentile and split cuts are worked out once per session and data folder;
+    fitting, scoring and exports only apply them to the stored transactions."""
     key = _payments_version(spark, data_dir)
     if key not in _ROWS:
-        _ROWS[key] = _split_rows(spark, data_dir).checkpoint()
+        _ROWS[key] = _split_rows(spark, data_dir)
     return _ROWS[key]
 
 
@@ -335,10 +332,9 @@ def _scored_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest predictions for every test-side payment; writes the
     ml_predictions table of the forest (id, prediction, probability, correctness)."""
-    scored = (
+    scored = computed_once(
         _scored_test(spark, data_dir)
         .select("transaction_id", "is_fraud", "fraud_prediction", "fraud_probability", "prediction_correct")
-        .checkpoint()
     )
     sinks.write_table(E.prediction_rows(scored), output_path(spark, data_dir, "forest", "ml_predictions"))
     return scored
@@ -402,7 +398,7 @@ def leakage_free_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = X.model_features(
         with_base, codes=X.category_codes(train), cutoff=X.high_amount_cutoff(train), cutoff_known=True
     )
-    fm = X.feature_matrix(feats).withColumn("split", split).checkpoint()
+    fm = computed_once(X.feature_matrix(feats).withColumn("split", split))
     scaling = X.scaling_stats(fm.filter(F.col("split") == "train"))
     scaled = X.standardize(fm, scaling)
     model = M.fit_forest(_training_rows(scaled))

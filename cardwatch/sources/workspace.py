@@ -10,8 +10,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,3 +43,13 @@ def dataset_key(data_dir: str) -> str:
 def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Folder for one output of the jobs run over ``data_dir``."""
     return "/".join([checkpoint_root(spark), "cardwatch", dataset_key(data_dir), *parts])
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once, kept as Parquet in the shared folder and read back.
+
+    For tables that several later passes read. Parquet takes a fraction of the
+    space of a Spark checkpoint, and each pass reads only the columns it needs."""
+    path = f"{checkpoint_root(df.sparkSession)}/cardwatch/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
