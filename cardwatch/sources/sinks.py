@@ -10,6 +10,10 @@ from cardwatch.sources.versions import current, publish
 # Full microsecond precision; Spark's default CSV format cuts to milliseconds.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# A CSV file whose texts may hold line breaks is read by one task. A spreadsheet
+# holds 1,048,576 lines, the header among them.
+ROWS_PER_CSV_FILE = 1_000_000
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Create or replace the table at ``path``. The version before stays
@@ -47,7 +51,7 @@ def _csv_options() -> dict[str, str]:
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV with a header line. A folder of part files is written in parallel;
     text with commas, quotes, line breaks or non-ASCII letters round-trips."""
-    df.write.mode("overwrite").options(**_csv_options()).csv(path)
+    df.write.mode("overwrite").options(**_csv_options(), maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:

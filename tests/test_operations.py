@@ -219,3 +219,11 @@ def test_alert_stream_restart_gives_same_counts(spark, sf0001):
     run()
     run()
     assert_matches_sql(S.read_alert_status_counts(spark, tables), sf0001, STREAM_ALERT_STATUS_COUNTS_SQL)
+
+
+def test_a_csv_export_has_no_file_that_one_task_cannot_read(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_CSV_FILE", 10)
+    path = tempfile.mkdtemp(prefix="csv-") + "/numbers"
+    sinks.export_csv(spark.range(95).coalesce(1), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 10
+    assert sinks.read_csv(spark, path, "id bigint").count() == 95
