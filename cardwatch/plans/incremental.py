@@ -16,6 +16,7 @@ from cardwatch import schemas
 from cardwatch.operators import cleaning, enrich
 from cardwatch.sources import changes
 from cardwatch.sources.versions import current, publish
+from cardwatch.sources.workspace import computed_once
 
 REJECTED = T.StructType([*schemas.PAYMENTS.fields, T.StructField("reason", T.StringType())])
 _KEY = "transaction_id"
@@ -41,12 +42,14 @@ def merge_transactions(spark: SparkSession, batch: DataFrame, path: str) -> None
     recomputing baselines and scores of the customers in it."""
     folder = current(spark, path)
     quarantine, table = f"{folder}/quarantine", f"{folder}/transactions"
-    number = changes.last_change(spark, table) + 1
+    number = max(changes.last_change(spark, table), changes.last_change(spark, quarantine)) + 1
     changes.write_change(cleaning.rejected(batch), quarantine, number)
-    new = cleaning.clean_payments(batch).select(*schemas.PAYMENT_COLUMNS).checkpoint()
+    # A payment that is in the table already changes nothing.
+    stored = changes.read_current(spark, table, schemas.TRANSACTIONS, _KEY).select(_KEY)
+    delivered = cleaning.clean_payments(batch).select(*schemas.PAYMENT_COLUMNS)
+    new = computed_once(delivered.join(stored, _KEY, "left_anti").select(*schemas.PAYMENT_COLUMNS))
     known = changes.read_current(spark, table, schemas.TRANSACTIONS, _KEY, only=new.select("customer_id").distinct())
-    combined = known.select(*schemas.PAYMENT_COLUMNS).unionByName(new).dropDuplicates([_KEY])
-    changes.write_change(_prepared(combined.checkpoint()), table, number)
+    changes.write_change(_prepared(known.select(*schemas.PAYMENT_COLUMNS).unionByName(new)), table, number)
     changes.merge_changes(spark, table, schemas.TRANSACTIONS, _KEY, number)
 
 

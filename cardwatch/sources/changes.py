@@ -40,6 +40,11 @@ def write_change(rows: DataFrame, path: str, number: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/changes/{_NUMBER}={number}")
 
 
+def read_change(spark: SparkSession, path: str, schema: T.StructType, number: int) -> DataFrame:
+    """The rows of change ``number``."""
+    return spark.read.schema(schema).parquet(f"{path}/changes/{_NUMBER}={number}")
+
+
 def last_change(spark: SparkSession, path: str) -> int:
     """Number of the last change that holds rows, -1 if there is none."""
     last = _numbered(spark, f"{path}/changes", T.StructType()).agg(F.max(_NUMBER)).first()[0]
@@ -60,9 +65,13 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType, key: str,
     upto = _merged_up_to(spark, path)
     merged = _numbered(spark, f"{path}/merged", schema).where(F.col(_NUMBER) == upto).drop(_NUMBER)
     newer = _numbered(spark, f"{path}/changes", schema).where(F.col(_NUMBER) > upto)
+    single = newer.agg(F.count_distinct(_NUMBER)).first()[0] < 2
     if only is not None:
         merged, newer = (x.join(only, only.columns, "left_semi").select(x.columns) for x in (merged, newer))
-    newest = newer.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*schema.names), _NUMBER).alias("row")).select("row.*")
+    if single:  # a change holds each key once
+        newest = newer.select(schema.names)
+    else:
+        newest = newer.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*schema.names), _NUMBER).alias("row")).select("row.*")
     return merged.join(newest.select(key), key, "left_anti").select(schema.names).unionByName(newest)
 
 

@@ -59,3 +59,13 @@ def test_a_batch_writes_only_its_own_customers(spark):
     change = spark.read.parquet(f"{current(spark, path)}/transactions/changes")
     assert sorted(r.transaction_id for r in change.collect()) == [1, 2, 5]
     assert read_transactions(spark, path).count() == 505
+
+
+def test_a_repeated_batch_writes_no_rows_and_keeps_the_quarantine(spark):
+    path = tempfile.mkdtemp(prefix="incremental-") + "/transactions"
+    load_transactions(spark, _frame(spark, FIRST), path)
+    for batch in (SECOND, SECOND, [(10, None, "2024-01-08 13:00:00", 20.0, "Retail", "Domestic", "POS", 0)]):
+        merge_transactions(spark, _frame(spark, batch), path)
+    changes = spark.read.parquet(f"{current(spark, path)}/transactions/changes")
+    assert [r.change for r in changes.select("change").distinct().collect()] == [0]
+    assert sorted(r.transaction_id for r in read_quarantine(spark, path).collect()) == [8, 9, 10]
