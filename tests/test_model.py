@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cardwatch.operators import evaluation
+from cardwatch.operators import evaluation, model
 from cardwatch.plans import inputs, modeling, preparation
 from cardwatch.schemas import TRANSACTION_COLUMNS
 
@@ -24,6 +24,10 @@ def test_tree_summary(spark, sf001):
     assert all(t["node_count"] >= 1 for t in trees)
 
 
+def test_training_keeps_no_node_ids(spark):
+    assert not model.forest_pipeline().getStages()[-1].getCacheNodeIds()
+
+
 def test_every_leaf_holds_ten_rows(spark, sf001):
     forest = modeling.fitted_forest(spark, sf001)
     train = modeling.model_rows(spark, sf001).filter("split = 'train'")
