@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from cardwatch.plans import preparation, reports
+from cardwatch.plans import inputs, preparation, reports
 
 JOBS = {
     "fraud_overview": reports.fraud_overview,
@@ -70,3 +70,8 @@ def test_repeats_are_removed_on_the_needed_columns_only(spark, sf0001, job, unre
     scans = [line for line in _plan(job(spark, sf0001)).splitlines() if "FileScan parquet" in line]
     assert scans
     assert not [c for scan in scans for c in unread if f"{c}#" in scan]
+
+
+def test_baselines_come_from_one_pass_over_the_payments(spark, sf0001):
+    plan = _plan(inputs.transactions(spark, sf0001))
+    assert plan.count("REPARTITION_BY_COL") == 1
