@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.columns import unit_hash_bits
+from cardwatch.functions.columns import HASH_BITS, unit_hash_bits
 from cardwatch.operators.selection import first_rows_condition, kth_rows
 from cardwatch.operators.sequence import with_previous
 
@@ -44,7 +44,7 @@ def hash_order(salt: str, key: str = "transaction_id") -> Column:
 def first_by_hash(df: DataFrame, salt: str, n: int, key: str = "transaction_id", count: int | None = None) -> Column:
     """Condition true on the ``n`` rows of ``df`` with the smallest hash draw
     (ties to the smaller key); ``count`` is the row count of ``df`` if known."""
-    return first_rows_condition(df, hash_order(salt, key), key, n, count=count)
+    return first_rows_condition(df, hash_order(salt, key), key, n, count=count, even=2**HASH_BITS)
 
 
 def largest_condition(df: DataFrame, n: int, value: str = "amount", key: str = "transaction_id") -> Column:
@@ -89,8 +89,8 @@ def label_by_quota(
     that chose the row). ``share_tenths`` gives each rule pick's share of the
     target in tenths (default 4, 3 and 2). ``t`` must be cleaned payments with
     calendar features; it is checkpointed with its gaps, since every quota cut
-    reads it again."""
-    tg = with_previous(t).checkpoint()
+    reads it again, and with the draw of the top-up, which nearly every row needs."""
+    tg = with_previous(t).withColumn("fill_draw", hash_order("fill")).checkpoint()
     n_rows = tg.count()
     target = label_target(n_rows, per_hundred)
     flags = {
@@ -103,8 +103,8 @@ def label_by_quota(
     n_picked = flagged.filter(picked).count()
     rest = target - n_picked
     remaining = flagged.filter(~picked)
-    fill = ~picked & first_by_hash(remaining, "fill", rest, count=n_rows - n_picked) if rest > 0 else F.lit(False)
-    out = flagged.withColumn("fill", fill)
+    first = first_rows_condition(remaining, "fill_draw", "transaction_id", rest, count=n_rows - n_picked, even=2**HASH_BITS)
+    out = flagged.withColumn("fill", ~picked & first).drop("fill_draw")
     pick = (
         F.when(F.col("high"), F.lit("high"))
         .when(F.col("rapid"), F.lit("rapid"))
@@ -117,7 +117,8 @@ def label_by_quota(
 def exact_sample(t: DataFrame, per_hundred: int = SAMPLE_PER_HUNDRED, salt: str = "sample") -> DataFrame:
     """Exactly floor(per_hundred% of rows) rows with the smallest hash draw:
     the same rows however the table is split or ordered."""
-    keys = t.select("transaction_id").checkpoint()
+    keys = t.select("transaction_id", hash_order(salt).alias("draw")).checkpoint()
     total = keys.count()
     n = (per_hundred * total) // 100
-    return t.filter(first_rows_condition(keys, hash_order(salt), "transaction_id", n, count=total))
+    first = first_rows_condition(keys, hash_order(salt), "transaction_id", n, count=total, even=2**HASH_BITS, stored="draw")
+    return t.filter(first)

@@ -15,6 +15,9 @@ Here the k-th row of an order is found by histogram refinement instead:
 * a bucket whose values are all equal (one value held by a huge number of
   rows) is resolved on the unique tie-break column instead.
 
+Hash draws are spread evenly over a known range, so buckets of equal width serve
+them as well and the pass for the quantiles is saved.
+
 The answer is a pair (value, tie) that cuts the order, so "the first k rows"
 becomes a plain filter ``(v, id) <= (v*, id*)`` that Spark evaluates in place,
 with no shuffle and no broadcast of the chosen rows.
@@ -63,7 +66,11 @@ def _value(value: str | Column) -> Column:
 
 def _bucket_counts(sub: DataFrame, edges: list[float]) -> list[tuple[int, int, float, float]]:
     splits = [-math.inf, *edges, math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(sub)
+    return _counts(Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(sub))
+
+
+def _counts(bucketed: DataFrame) -> list[tuple[int, int, float, float]]:
+    """Number, rows, smallest and largest value of every bucket ``_b``."""
     rows = (
         bucketed.groupBy("_b")
         .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
@@ -102,18 +109,24 @@ def _kth_many(
     lo: float | None = None,
     hi: float | None = None,
     depth: int = 0,
+    even: int | None = None,
 ) -> dict[int, tuple[float, int]]:
     """Rows at 1-based ranks ``needs`` among candidates with lo <= value < hi
     (``n_in`` of them). One histogram serves every rank; only buckets that
-    hold a wanted rank are refined further."""
+    hold a wanted rank are refined further. ``even`` as in ``kth_rows``."""
     sub = _range(cand, lo, hi)
     if n_in <= max_ranked_rows:
         return _rank_small(sub, needs)
     if depth >= _MAX_DEPTH:
         raise RuntimeError(f"{n_in} rows could not be told apart after {depth} refinements; are the tie values unique?")
-    edges = _edges(sub, buckets)
-    hist = _bucket_counts(sub, edges)
-    splits = [-math.inf, *edges, math.inf]
+    if even is None:
+        edges = _edges(sub, buckets)
+        hist = _bucket_counts(sub, edges)
+        splits = [-math.inf, *edges, math.inf]
+    else:
+        width = even / buckets
+        hist = _counts(sub.withColumn("_b", F.floor(F.col("_v") / F.lit(width))))
+        splits = [i * width for i in range(buckets + 1)]
     out: dict[int, tuple[float, int]] = {}
     before = 0
     pending = sorted(set(needs))
@@ -150,18 +163,20 @@ def kth_rows(
     max_ranked_rows: int = MAX_RANKED_ROWS,
     buckets: int = HISTOGRAM_BUCKETS,
     count: int | None = None,
+    even: int | None = None,
 ) -> tuple[int, dict[int, tuple[float, int]]]:
     """The rows at 1-based ranks ``ks`` in (value, tie) ascending order among
     rows with a non-null value, as {k: (value, tie)}, and the candidate count
     (pass ``count`` when it is already known, to save a pass). Ranks beyond
-    the count are absent."""
+    the count are absent. ``even``, a power of two, says that the values are
+    spread evenly from 0 to below it."""
     cand = _candidates(df, value, tie)
     if count is None:
         count = cand.count()
     wanted = sorted({int(k) for k in ks if 1 <= k <= count})
     if not wanted:
         return count, {}
-    return count, _kth_many(cand, wanted, count, max_ranked_rows, buckets)
+    return count, _kth_many(cand, wanted, count, max_ranked_rows, buckets, even=even)
 
 
 def first_rows_condition(
@@ -171,21 +186,26 @@ def first_rows_condition(
     n: int,
     max_ranked_rows: int = MAX_RANKED_ROWS,
     count: int | None = None,
+    even: int | None = None,
+    stored: str | None = None,
 ) -> Column:
     """A condition true on exactly the first ``n`` rows of (value, tie)
     ascending order among rows with a non-null value (all of them if fewer),
     and false (never NULL) on every other row. ``count``, when given, must be
-    the number of rows of ``df`` with a non-null value."""
+    the number of rows of ``df`` with a non-null value. ``even`` as in
+    ``kth_rows``; ``stored`` names a column of ``df`` that holds ``value``
+    already, so that the passes over ``df`` need not work it out again."""
     v = _as_col(value).cast("double")
     if n <= 0:
         return F.lit(False)
     if count is not None and n >= count:
         return v.isNotNull()
-    count, cut = kth_rows(df, value, tie, [n], max_ranked_rows, count=count)
+    count, cut = kth_rows(df, stored or value, tie, [n], max_ranked_rows, count=count, even=even)
     if n >= count:
         return v.isNotNull()
     cv, ct = cut[n]
-    cond = (v < F.lit(cv)) | ((v == F.lit(cv)) & (F.col(tie) <= F.lit(ct)))
+    # Most rows lie above the cut, and for them ``value`` is worked out once.
+    cond = (v <= F.lit(cv)) & ((v < F.lit(cv)) | (F.col(tie) <= F.lit(ct)))
     return F.coalesce(cond, F.lit(False))
 
 

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch.functions.columns import HASH_BITS, unit_hash_bits
 from cardwatch.operators import enrich, features, labels
 from cardwatch.operators import selection as S
 from cardwatch.plans import inputs
@@ -131,3 +132,14 @@ def test_draws_do_not_depend_on_partitioning(spark, sf0001):
     assert splits[0] == splits[1] == splits[2]
     routed = [sorted(map(tuple, enrich.assign_weighted(s).collect())) for s in shapes]
     assert routed[0] == routed[1] == routed[2]
+
+
+def test_hash_draws_are_cut_without_quantiles(table, monkeypatch):
+    draws = table.select("id", unit_hash_bits("x", "id").alias("v"))
+    order = brute(draws)
+    monkeypatch.setattr(S, "_edges", lambda *_: pytest.fail("a pass over all rows for quantiles"))
+    ks = [1, 2500, 5000]
+    _, got = S.kth_rows(draws, "v", "id", ks, max_ranked_rows=50, even=2**HASH_BITS)
+    assert got == {k: order[k - 1] for k in ks}
+    first = S.first_rows_condition(draws, unit_hash_bits("x", "id"), "id", 2500, 50, even=2**HASH_BITS, stored="v")
+    assert {r["id"] for r in table.where(first).collect()} == {i for _, i in order[:2500]}
