@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.columns import CATEGORY_DOMAINS, flag, pct, round_half, unit_hash_bits
+from cardwatch.functions.columns import CATEGORY_DOMAINS, HASH_BITS, flag, pct, round_half, unit_hash_bits
 from cardwatch.operators.selection import exact_percentiles, first_rows_condition
 from cardwatch.schemas import FEATURE_COLUMNS
 from cardwatch.sources.workspace import computed_once
@@ -110,17 +110,18 @@ def test_quota(class_counts: dict[int, int]) -> dict[int, int]:
 def test_side_condition(df: DataFrame, label: str = "is_fraud", key: str = "transaction_id", salt: str = "split") -> Column:
     """Condition true on the test side: per class, the rows with the smallest
     hash draw of the key, in exact class quotas. The cuts are found on the
-    (key, label) columns alone, stored once so the count and rank
-    passes do not rebuild ``df``; the condition holds only literals, so it
+    (key, label) columns and the draw alone, stored once so the count and
+    rank passes do not rebuild ``df`` or hash again; the condition holds only literals, so it
     applies to any table carrying the key and label, without a join."""
-    keys = computed_once(df.select(key, label))
+    bits = unit_hash_bits(salt, key)
+    keys = computed_once(df.select(key, label, bits.alias("draw")))
     counts = {int(r[label]): int(r["n"]) for r in keys.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quota = test_quota(counts)
-    bits = unit_hash_bits(salt, key)
     cond = F.lit(False)
     for c, k in quota.items():
         members = keys.filter(F.col(label) == c)
-        cond = cond | ((F.col(label) == c) & first_rows_condition(members, bits, key, k, count=counts[c]))
+        first = first_rows_condition(members, bits, key, k, count=counts[c], even=2**HASH_BITS, stored="draw")
+        cond = cond | ((F.col(label) == c) & first)
     return cond
 
 
