@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.sources.versions import current, publish
+from cardwatch.sources.workspace import COMPRESSION
 
 # Full microsecond precision; Spark's default CSV format cuts to milliseconds.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -20,7 +21,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     readable until the new one is complete, and for those who read it already."""
 
     def write(folder: str) -> None:
-        df.write.parquet(folder, partitionBy=partition_by)
+        df.write.parquet(folder, partitionBy=partition_by, compression=COMPRESSION)
 
     publish(df.sparkSession, path, write)
 

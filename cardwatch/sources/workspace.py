@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Of the Parquet tables that jobs write: smaller files than Spark's default, for little more work.
+COMPRESSION = "zstd"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -51,5 +54,5 @@ def computed_once(df: DataFrame) -> DataFrame:
     For tables that several later passes read. Parquet takes a fraction of the
     space of a Spark checkpoint, and each pass reads only the columns it needs."""
     path = f"{checkpoint_root(df.sparkSession)}/cardwatch/steps/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=COMPRESSION)
     return df.sparkSession.read.schema(df.schema).parquet(path)
