@@ -91,3 +91,14 @@ def test_wide_export_holds_the_prepared_columns(spark, sf0001):
     modeling.prediction_table(spark, sf0001)
     modeling.score_transactions(spark, sf0001)
     assert out.count() == modeling.stratified_split(spark, sf0001).filter("split = 'test'").count()
+
+
+def test_training_rows_stay_in_place_while_a_model_is_fitted(spark):
+    class Reader:
+        def fit(self, rows):
+            self.kept = rows.storageLevel.useMemory and rows.storageLevel.useDisk
+            return rows
+
+    reader = Reader()
+    rows = model.fit_kept(reader, spark.range(3))
+    assert reader.kept and not rows.storageLevel.useMemory
